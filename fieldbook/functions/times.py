@@ -20,7 +20,7 @@ def iso_to_utc(c) -> Column:
     """
     t = utrim(col_of(c))
     ok = t.rlike(_ISO)
-    day = F.try_to_date(F.regexp_extract(t, _ISO, 1), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.regexp_extract(t, _ISO, 1), "yyyy-MM-dd")
     hh = F.coalesce(F.regexp_extract(t, _ISO, 2).try_cast("int"), F.lit(0))
     mi = F.coalesce(F.regexp_extract(t, _ISO, 3).try_cast("int"), F.lit(0))
     ss = F.coalesce(F.regexp_extract(t, _ISO, 4).try_cast("int"), F.lit(0))

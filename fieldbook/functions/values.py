@@ -65,7 +65,7 @@ def parse_date(c, order) -> Column:
     if isinstance(order, str):
         order = DATE_ORDERS[order]
     t = blank_to_null(c)
-    tries = [F.when(t.rlike(DATE_SHAPES[k][0]), F.try_to_date(t, F.lit(DATE_SHAPES[k][1]))) for k in order]
+    tries = [F.when(t.rlike(DATE_SHAPES[k][0]), F.try_to_date(t, DATE_SHAPES[k][1])) for k in order]
     return F.coalesce(*tries) if len(tries) > 1 else tries[0]
 
 
