@@ -4,16 +4,21 @@ Documents and list pages arrive as text whose fields change type from row to row
 numbers or digit strings, values as text, numbers, lists or objects, responses as objects or
 strings holding one). ``try_parse_json`` keeps the JSON type of every field, so these helpers
 can apply the loaders' rules per field without a Python UDF.
+
+Each helper takes the field's VARIANT and, optionally, its precomputed ``kind``. Jobs that
+read many members call :func:`with_members` first, which extracts each member and its kind
+once into columns, so later rules reuse them instead of re-deriving them per rule (this
+keeps generated code small enough for whole-stage codegen).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.functions.text import col_of
 
-_INT_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_SCALARS = ("string", "int", "number", "bool")
 
 
 def parse(c) -> Column:
@@ -32,91 +37,116 @@ def field(v, name: str) -> Column:
     return F.try_variant_get(col_of(v), f"$.{name}" if name.isidentifier() else f"$['{name}']", "variant")
 
 
+# First three letters of ``schema_of_variant`` -> coarse kind (the prefixes are unique).
+# Integers beyond bigint range are decimals with scale 0 and count as numbers.
+_KIND_BY_PREFIX = {
+    "VOI": "null", "STR": "string", "BOO": "bool",
+    "TIN": "int", "SMA": "int", "INT": "int", "BIG": "int",
+    "DEC": "number", "DOU": "number", "FLO": "number",
+    "ARR": "array", "OBJ": "object",
+}
+
+
 def kind(v) -> Column:
     """Coarse JSON type: null (JSON null), string, int, number, bool, array, object.
 
-    SQL null when the member is absent.
+    SQL null when the member is absent. The variant's schema is computed once per value.
     """
-    s = F.schema_of_variant(col_of(v))
-    return (F.when(s.isNull(), F.lit(None).cast("string"))
-            .when(s == "VOID", "null")
-            .when(s == "STRING", "string")
-            .when(s == "BOOLEAN", "bool")
-            .when(s.isin(*_INT_KINDS), "int")
-            .when(s.startswith("DECIMAL") & s.endswith(",0)"), "int")
-            .when(s.startswith("ARRAY"), "array")
-            .when(s.startswith("OBJECT"), "object")
-            .otherwise("number"))
+    head = F.substring(F.schema_of_variant(col_of(v)), 1, 3)
+    lookup = F.create_map(*[F.lit(x) for kv in _KIND_BY_PREFIX.items() for x in kv])
+    return F.try_element_at(lookup, head)
+
+
+def with_members(df: DataFrame, src: str, names, prefix: str) -> DataFrame:
+    """Add ``{prefix}{name}`` (member VARIANT) and ``{prefix}{name}_k`` (its kind) columns."""
+    df = df.select("*", *[field(F.col(src), n).alias(f"{prefix}{n}") for n in names])
+    return df.select("*", *[kind(F.col(f"{prefix}{n}")).alias(f"{prefix}{n}_k") for n in names])
+
+
+def member(prefix: str, name: str):
+    """The (VARIANT, kind) column pair added by :func:`with_members`."""
+    return F.col(f"{prefix}{name}"), F.col(f"{prefix}{name}_k")
+
+
+def _k(v, k):
+    return kind(v) if k is None else k
+
+
+def is_given(k: Column) -> Column:
+    """Present and not JSON null."""
+    return k.isNotNull() & (k != "null")
 
 
 def as_string(v) -> Column:
     return F.try_variant_get(col_of(v), "$", "string")
 
 
-def int_or_digits(v) -> Column:
+def int_or_digits(v, k=None) -> Column:
     """A JSON integer, or a string of ASCII digits, as bigint; else null."""
     v = col_of(v)
-    k = kind(v)
+    k = _k(v, k)
     s = as_string(v)
     return (F.when(k == "int", F.try_variant_get(v, "$", "bigint"))
             .when((k == "string") & s.rlike(r"^[0-9]+$"), s.try_cast("bigint")))
 
 
-def json_int(v) -> Column:
+def json_int(v, k=None) -> Column:
     """A JSON integer as bigint; anything else null."""
     v = col_of(v)
-    return F.when(kind(v) == "int", F.try_variant_get(v, "$", "bigint"))
+    return F.when(_k(v, k) == "int", F.try_variant_get(v, "$", "bigint"))
 
 
-def truthy(v) -> Column:
+def truthy(v, k=None) -> Column:
     """Python truthiness of a parsed JSON value; absent and null are false."""
     v = col_of(v)
-    k = kind(v)
-    s = as_string(v)
-    return (F.when(k.isNull() | (k == "null"), False)
+    k = _k(v, k)
+    return (F.when(~is_given(k) | k.isNull(), False)
             .when(k == "bool", F.try_variant_get(v, "$", "boolean"))
             .when(k.isin("int", "number"), F.try_variant_get(v, "$", "double") != 0)
-            .when(k == "string", F.length(s) > 0)
+            .when(k == "string", F.length(as_string(v)) > 0)
             .when(k == "array", F.coalesce(F.array_size(F.try_variant_get(v, "$", "array<variant>")), F.lit(0)) > 0)
             .when(k == "object", F.to_json(v) != "{}")
             .otherwise(False))
 
 
-def present(v) -> Column:
+def present(v, k=None) -> Column:
     """A key is present unless absent, null, 0, false or the empty string."""
     v = col_of(v)
-    k = kind(v)
-    s = as_string(v)
-    return (F.when(k.isNull() | (k == "null"), False)
+    k = _k(v, k)
+    return (F.when(~is_given(k) | k.isNull(), False)
             .when(k == "bool", F.try_variant_get(v, "$", "boolean"))
             .when(k.isin("int", "number"), F.try_variant_get(v, "$", "double") != 0)
-            .when(k == "string", F.length(s) > 0)
+            .when(k == "string", F.length(as_string(v)) > 0)
             .otherwise(True))
 
 
-def text_or_json(v) -> Column:
+def text_or_json(v, k=None) -> Column:
     """Strings as they are; other JSON as compact JSON text; null and absent as null."""
     v = col_of(v)
-    k = kind(v)
-    return (F.when(k.isNull() | (k == "null"), F.lit(None).cast("string"))
+    k = _k(v, k)
+    return (F.when(~is_given(k) | k.isNull(), F.lit(None).cast("string"))
             .when(k == "string", as_string(v))
             .otherwise(F.to_json(v)))
 
 
-def scalar_text(v) -> Column:
-    """Scalars as text (``true``/``false``, numbers as parsed); lists and objects as JSON."""
+def scalar_text(v, k=None) -> Column:
+    """Scalars as text (``true``/``false``, numbers by their shortest round-trip text);
+    lists and objects as compact JSON; null and absent as null."""
     v = col_of(v)
-    k = kind(v)
-    return (F.when(k.isNull() | (k == "null"), F.lit(None).cast("string"))
-            .when(k == "string", as_string(v))
+    k = _k(v, k)
+    return (F.when(~is_given(k) | k.isNull(), F.lit(None).cast("string"))
             .when(k.isin("array", "object"), F.to_json(v))
             .otherwise(as_string(v)))
 
 
-def nested_json(v) -> Column:
+def nested_json(v, k=None) -> Column:
     """JSON text for lists and objects, null for scalars."""
     v = col_of(v)
-    return F.when(kind(v).isin("array", "object"), F.to_json(v))
+    return F.when(_k(v, k).isin("array", "object"), F.to_json(v))
+
+
+def is_scalar(k: Column) -> Column:
+    return k.isin(*_SCALARS)
 
 
 def elements(v) -> Column:
@@ -124,10 +154,10 @@ def elements(v) -> Column:
     return F.try_variant_get(col_of(v), "$", "array<variant>")
 
 
-def as_object(v) -> Column:
+def as_object(v, k=None) -> Column:
     """An element that is an object, or a string holding one, as an object VARIANT; else null."""
     v = col_of(v)
-    k = kind(v)
-    inner = F.try_parse_json(as_string(v))
+    k = _k(v, k)
+    s = as_string(v)
     return (F.when(k == "object", v)
-            .when((k == "string") & is_object_text(as_string(v)), inner))
+            .when((k == "string") & s.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(s)))

@@ -7,7 +7,7 @@ not read becomes null and its text is kept by the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.functions.text import blank_to_null, col_of, utrim
@@ -73,31 +73,96 @@ def date_declared(c, field_type) -> Column:
     return F.when(col_of(field_type) == "Date", parse_date(c, "declared"))
 
 
-_T24 = r"^([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?$"
-_T12 = r"^([0-9]{1,2}):([0-9]{1,2}) +([AaPp][Mm])$"
+_T24 = r"^[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$"
+_T12 = r"^[0-9]{1,2}:[0-9]{1,2} +[AaPp][Mm]$"
 
 
-def _hms(h: Column, m: Column, s: Column) -> Column:
-    return F.format_string("%02d:%02d:%02d", h, m, s)
+def _two(n: Column) -> Column:
+    return F.lpad(n.cast("string"), 2, "0")
 
 
-def parse_time(c, twelve_hour: bool = True) -> Column:
-    """``H:M`` or ``H:M:S`` (24-hour) and optionally ``H:M AM/PM``, as ``HH:mm:ss``."""
-    t = blank_to_null(c)
-    h = F.regexp_extract(t, _T24, 1).try_cast("int")
-    m = F.regexp_extract(t, _T24, 2).try_cast("int")
-    s = F.coalesce(F.regexp_extract(t, _T24, 3).try_cast("int"), F.lit(0))
-    ok24 = t.rlike(_T24) & h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
-    out = F.when(ok24, _hms(h, m, s))
+def time_from_trimmed(t: Column, twelve_hour: bool = True) -> Column:
+    """``HH:mm:ss`` from already trimmed text (see :func:`parse_time`)."""
+    parts = F.when(t.rlike(_T24) | t.rlike(_T12), F.split(t, "[: ]+"))
+    h = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    m = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    third = F.try_element_at(parts, F.lit(3))
+    s24 = F.coalesce(third.try_cast("int"), F.lit(0))
+    ok24 = t.rlike(_T24) & h.between(0, 23) & m.between(0, 59) & s24.between(0, 59)
+    out = F.when(ok24, F.concat_ws(":", _two(h), _two(m), _two(s24)))
     if twelve_hour:
-        h12 = F.regexp_extract(t, _T12, 1).try_cast("int")
-        m12 = F.regexp_extract(t, _T12, 2).try_cast("int")
-        pm = F.upper(F.regexp_extract(t, _T12, 3)) == "PM"
-        ok12 = t.rlike(_T12) & h12.between(1, 12) & m12.between(0, 59)
-        hour = (h12 % 12) + F.when(pm, 12).otherwise(0)
-        out = F.when(ok24, _hms(h, m, s)).when(ok12, _hms(hour, m12, F.lit(0)))
+        pm = F.upper(third) == "PM"
+        ok12 = t.rlike(_T12) & h.between(1, 12) & m.between(0, 59)
+        hour = (h % 12) + F.when(pm, 12).otherwise(0)
+        out = out.when(ok12, F.concat_ws(":", _two(hour), _two(m), F.lit("00")))
     return out
 
 
+def parse_time(c, twelve_hour: bool = True) -> Column:
+    """``H:M`` or ``H:M:S`` (24-hour) and optionally ``H:M AM/PM``, as ``HH:mm:ss``.
+
+    Hours 0-23 (1-12 with AM/PM, 12 AM is 00), minutes and seconds 0-59, one or two digits
+    each; ``24:00`` and anything else give null.
+    """
+    return time_from_trimmed(blank_to_null(c), twelve_hour)
+
+
 def time_declared(c, field_type) -> Column:
     return F.when(col_of(field_type) == "Time", parse_time(c))
+
+
+def add_typed(df: DataFrame, src: str, outputs: dict, gate: dict | None = None, prefix: str = "_ty") -> DataFrame:
+    """Type one text column into several outputs, computing shared steps once.
+
+    ``outputs`` maps an output column to a rule: ``num_sniffed``, ``num_strict``,
+    ``date:<order>`` (an order of :data:`DATE_ORDERS`), ``time`` (24- and 12-hour) or
+    ``time24``. ``gate`` optionally maps an output to a boolean column; the output is null
+    where the gate is false. Trimmed text, comma-free text and time parts are materialised
+    as columns first, so each output reads them instead of re-deriving them.
+    """
+    gate = gate or {}
+    t, tc, p, h, m, third = (f"{prefix}_{x}" for x in ("t", "tc", "p", "h", "m", "x"))
+    rules = set(outputs.values())
+    df = df.withColumn(t, blank_to_null(src))
+    if "num_sniffed" in rules:
+        df = df.withColumn(tc, utrim(F.regexp_replace(F.col(src), ",", "")))
+    timed = any(r.startswith("time") for r in rules)
+    if timed:
+        # Only text shaped like a time is split and cast (casts of other text are costly).
+        shaped = F.col(t).rlike(_T24) | F.col(t).rlike(_T12)
+        df = df.withColumn(p, F.when(shaped, F.split(F.col(t), "[: ]+")))
+        df = df.select("*", F.try_element_at(F.col(p), F.lit(1)).try_cast("int").alias(h),
+                       F.try_element_at(F.col(p), F.lit(2)).try_cast("int").alias(m),
+                       F.try_element_at(F.col(p), F.lit(3)).alias(third))
+    tcol = F.col(t)
+    cols = []
+    for out, rule in outputs.items():
+        if rule == "num_sniffed":
+            c = _to_decimal(F.col(tc))
+        elif rule == "num_strict":
+            c = _to_decimal(tcol)
+        elif rule.startswith("date:"):
+            order = DATE_ORDERS[rule.split(":", 1)[1]]
+            tries = [F.when(tcol.rlike(DATE_SHAPES[k][0]), F.try_to_date(tcol, DATE_SHAPES[k][1])) for k in order]
+            c = F.coalesce(*tries) if len(tries) > 1 else tries[0]
+        elif rule in ("time", "time24"):
+            c = _time_from_parts(tcol, F.col(h), F.col(m), F.col(third), rule == "time")
+        else:
+            raise ValueError(f"unknown typing rule {rule!r}")
+        if out in gate:
+            c = F.when(gate[out], c)
+        cols.append(c.alias(out))
+    keep = [x for x in df.columns if not x.startswith(prefix + "_") and x not in outputs]
+    return df.select(*keep, *cols)
+
+
+def _time_from_parts(t: Column, h: Column, m: Column, third: Column, twelve_hour: bool) -> Column:
+    s24 = F.coalesce(third.try_cast("int"), F.lit(0))
+    ok24 = t.rlike(_T24) & h.between(0, 23) & m.between(0, 59) & s24.between(0, 59)
+    out = F.when(ok24, F.concat_ws(":", _two(h), _two(m), _two(s24)))
+    if twelve_hour:
+        pm = F.upper(third) == "PM"
+        ok12 = t.rlike(_T12) & h.between(1, 12) & m.between(0, 59)
+        hour = (h % 12) + F.when(pm, 12).otherwise(0)
+        out = out.when(ok12, F.concat_ws(":", _two(hour), _two(m), F.lit("00")))
+    return out

@@ -34,25 +34,25 @@ def normalize_answers(resp: DataFrame) -> DataFrame:
 
 
 def type_numeric_values(resp: DataFrame) -> DataFrame:
-    return resp.select("response_id",
-                       V.num_sniffed("value_text").alias("num_sniffed"),
-                       V.num_declared("value_text", "field_type").alias("num_declared"),
-                       V.num_strict("value_text").alias("num_pivot"))
+    out = V.add_typed(resp.select("response_id", "value_text", "field_type"), "value_text",
+                      {"num_sniffed": "num_sniffed", "num_declared": "num_strict", "num_pivot": "num_strict"},
+                      gate={"num_declared": F.col("field_type").isin("Decimal", "Calculation")})
+    return out.select("response_id", "num_sniffed", "num_declared", "num_pivot")
 
 
 def type_date_values(resp: DataFrame) -> DataFrame:
-    return resp.select("response_id",
-                       V.parse_date("value_text", "intake").alias("date_intake"),
-                       V.parse_date("value_text", "shift").alias("date_shift"),
-                       V.date_declared("value_text", "field_type").alias("date_declared"),
-                       V.parse_date("value_text", "pivot").alias("date_pivot"))
+    out = V.add_typed(resp.select("response_id", "value_text", "field_type"), "value_text",
+                      {"date_intake": "date:intake", "date_shift": "date:shift",
+                       "date_declared": "date:declared", "date_pivot": "date:pivot"},
+                      gate={"date_declared": F.col("field_type") == "Date"})
+    return out.select("response_id", "date_intake", "date_shift", "date_declared", "date_pivot")
 
 
 def type_time_values(resp: DataFrame) -> DataFrame:
-    return resp.select("response_id",
-                       V.parse_time("value_text").alias("time_sniffed"),
-                       V.time_declared("value_text", "field_type").alias("time_declared"),
-                       V.parse_time("value_text", twelve_hour=False).alias("time_legacy"))
+    out = V.add_typed(resp.select("response_id", "value_text", "field_type"), "value_text",
+                      {"time_sniffed": "time", "time_declared": "time", "time_legacy": "time24"},
+                      gate={"time_declared": F.col("field_type") == "Time"})
+    return out.select("response_id", "time_sniffed", "time_declared", "time_legacy")
 
 
 def column_overflow_audit(resp: DataFrame, limits: dict | None = None) -> DataFrame:

@@ -13,8 +13,12 @@ INTAKE_LIMITS = {"field_type": 100, "label": 500, "export_label": 500, "multi_ke
 SHIFT_LIMITS = {"field_type": 255, "label": 1000, "export_label": 1000, "multi_key": 500}
 
 
-def _text(doc, name):
-    return J.text_or_json(J.field(doc, name)).alias(name)
+_HEADER_MEMBERS = ("id", "form_id", "client_guid", "submission_number", "submission_name", "created_at",
+                   "revision", "revised_at", "department_id", "user_id", "status")
+
+
+def _h(name):
+    return J.member("h_", name)
 
 
 def created_at_text(doc):
@@ -22,6 +26,11 @@ def created_at_text(doc):
     return F.when(J.kind(f) == "string", J.as_string(f))
 
 
+def _string_text(name):
+    v, k = _h(name)
+    return F.when(k == "string", J.as_string(v))
+
+
 def project_submission_headers(docs: DataFrame) -> DataFrame:
     """Usable documents (with ``doc``) to the wide staged header row, one per (run, listed id).
 
@@ -29,35 +38,31 @@ def project_submission_headers(docs: DataFrame) -> DataFrame:
     text; times are ISO text read as UTC; ``revision`` is the document's truthiness of
     true, a non-zero number or a non-empty string; ``raw_json`` is the payload unchanged.
     """
-    d = F.col("doc")
-    rev = J.field(d, "revision")
-    rk = J.kind(rev)
+    m = J.with_members(docs, "doc", _HEADER_MEMBERS, "h_")
+    rev, rk = _h("revision")
     revision = (F.when(rk == "bool", F.try_variant_get(rev, "$", "boolean"))
                 .when(rk.isin("int", "number"), F.try_variant_get(rev, "$", "double") != 0)
                 .when(rk == "string", F.length(J.as_string(rev)) > 0)
                 .otherwise(False))
-    return docs.select(
+    return m.select(
         "run_id", "submission_id", "fetched_at_utc",
-        J.int_or_digits(J.field(d, "id")).alias("doc_id"),
-        J.int_or_digits(J.field(d, "form_id")).alias("form_id"),
-        _text(d, "client_guid"),
-        _text(d, "submission_number"),
-        _text(d, "submission_name"),
-        iso_to_utc(created_at_text(d)).alias("created_at_utc"),
+        J.int_or_digits(*_h("id")).alias("doc_id"),
+        J.int_or_digits(*_h("form_id")).alias("form_id"),
+        *[J.text_or_json(*_h(n)).alias(n) for n in ("client_guid", "submission_number", "submission_name")],
+        iso_to_utc(_string_text("created_at")).alias("created_at_utc"),
         F.coalesce(revision, F.lit(False)).alias("revision"),
-        iso_to_utc(F.when(J.kind(J.field(d, "revised_at")) == "string",
-                          J.as_string(J.field(d, "revised_at")))).alias("revised_at_utc"),
-        J.int_or_digits(J.field(d, "department_id")).alias("department_id"),
-        J.int_or_digits(J.field(d, "user_id")).alias("user_id"),
-        _text(d, "status"),
+        iso_to_utc(_string_text("revised_at")).alias("revised_at_utc"),
+        J.int_or_digits(*_h("department_id")).alias("department_id"),
+        J.int_or_digits(*_h("user_id")).alias("user_id"),
+        J.text_or_json(*_h("status")).alias("status"),
         F.col("payload").alias("raw_json"))
 
 
 def normalize_event_times(docs: DataFrame) -> DataFrame:
     """Each usable document's ``created_at`` text and its UTC timestamp."""
-    txt = created_at_text(F.col("doc"))
-    return docs.select("run_id", "submission_id", txt.alias("created_at_text"),
-                       iso_to_utc(txt).alias("created_at_utc"))
+    txt = docs.select("run_id", "submission_id", created_at_text(F.col("doc")).alias("created_at_text"))
+    return txt.select("run_id", "submission_id", "created_at_text",
+                      iso_to_utc(F.col("created_at_text")).alias("created_at_utc"))
 
 
 def _response_objects(doc):
