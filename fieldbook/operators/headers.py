@@ -68,7 +68,7 @@ def normalize_event_times(docs: DataFrame) -> DataFrame:
 def _response_objects(doc):
     """``responses`` elements that are objects or strings holding one (others dropped)."""
     arr = F.coalesce(J.elements(J.field(doc, "responses")), F.array().cast("array<variant>"))
-    return F.filter(F.transform(arr, J.as_object), lambda e: e.isNotNull())
+    return F.filter(F.transform(arr, lambda e: J.as_object(e)), lambda e: e.isNotNull())
 
 
 def require_keys(docs: DataFrame) -> DataFrame:
