@@ -98,8 +98,9 @@ def log_step_status(logs: DataFrame) -> DataFrame:
     return log_files(logs).select("log_path", *[step_status(c, s, ok).alias(n) for n, s, ok in STEPS])
 
 
-def daily_run_status(logs: DataFrame) -> DataFrame:
-    """The ten-column run-status row for every ``.log`` file, keyed by its path."""
+def daily_run_status(logs: DataFrame, keep: tuple = ()) -> DataFrame:
+    """The ten-column run-status row for every ``.log`` file, keyed by its path (plus the
+    input columns named in ``keep``)."""
     c = F.col("content")
     t = run_times(c)
     overall = (F.when(c.contains(FAILED_MARK), "FAILED")
@@ -111,7 +112,7 @@ def daily_run_status(logs: DataFrame) -> DataFrame:
         overall.alias("overall_status"),
         *[step_status(c, s, ok).alias(n) for n, s, ok in STEPS],
         t["total_runtime_minutes"].alias("total_runtime_minutes"),
-        last_message(c).alias("last_message"))
+        last_message(c).alias("last_message"), *keep)
 
 
 class NoRunLogs(RuntimeError):
