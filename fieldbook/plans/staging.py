@@ -131,6 +131,18 @@ def drum_rows_refresh(spark: SparkSession, folder: str, load_time: dt.datetime |
     return spark.read.parquet(out_dir).select(*P.DRUM_COLUMNS)
 
 
+def build_intake_fact(spark: SparkSession, folder: str, process_area: str = "Intake") -> DataFrame:
+    """Staged intake submissions to one delivery fact row each (weights, quality, value).
+
+    Every registered form of the area counts, active or retired: retired form versions still
+    hold deliveries of the season.
+    """
+    registry = _t(spark, folder, "form_registry")
+    forms = K.require_forms(registry.where(F.col("process_area") == process_area).select("form_id").distinct(),
+                            process_area)
+    return P.build_intake_fact(_t(spark, folder, "stg_submission"), _t(spark, folder, "stg_response"), forms)
+
+
 # --- control and registry -------------------------------------------------------------
 
 def active_forms(spark: SparkSession, folder: str, process_area: str = DRUM_AREA,
