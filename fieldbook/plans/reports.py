@@ -234,3 +234,37 @@ WITH c AS (
 )
 SELECT * FROM a WHERE alert_class IS NOT NULL
 """
+
+INTAKE_QUALITY_BREAKDOWN_SQL = """
+SELECT intake_date AS report_date,
+       CAST(sum(coalesce(weighbridge_net_weight_kg, 0) - coalesce(rotten_damaged_weight_kg, 0)) AS DECIMAL(38,6))
+           AS acceptable_weight_kg,
+       CAST(sum(coalesce(rotten_damaged_weight_kg, 0)) AS DECIMAL(38,6)) AS rotten_damaged_weight_kg,
+       CAST(sum(coalesce(weighbridge_net_weight_kg, 0)) AS DECIMAL(38,6)) AS total_weight_kg,
+       CASE WHEN sum(coalesce(weighbridge_net_weight_kg, 0)) > 0 THEN
+           CAST(sum(coalesce(weighbridge_net_weight_kg, 0) - coalesce(rotten_damaged_weight_kg, 0)) AS DOUBLE) * 100
+           / CAST(sum(coalesce(weighbridge_net_weight_kg, 0)) AS DOUBLE) END AS acceptable_pct,
+       CASE WHEN sum(coalesce(weighbridge_net_weight_kg, 0)) > 0 THEN
+           CAST(sum(coalesce(rotten_damaged_weight_kg, 0)) AS DOUBLE) * 100
+           / CAST(sum(coalesce(weighbridge_net_weight_kg, 0)) AS DOUBLE) END AS rotten_damaged_pct,
+       CAST(sum(coalesce(usd_total_value, 0)) AS DECIMAL(38,6)) AS total_value_usd
+FROM intake_fact WHERE intake_date IS NOT NULL GROUP BY intake_date
+"""
+
+REPORT_SECTION_BREAKS_SQL = """
+WITH c AS (
+  SELECT DISTINCT report_id, row_order, coalesce(section, '') AS section, coalesce(metric, '') AS metric
+  FROM report_rows
+), k AS (
+  SELECT * FROM c WHERE NOT (regexp_full_match(section, '\\s*') AND regexp_full_match(metric, '\\s*'))
+), p AS (
+  SELECT report_id, row_order, section,
+         last_value(CASE WHEN section <> '' THEN section END IGNORE NULLS) OVER (
+           PARTITION BY report_id ORDER BY row_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM k
+)
+SELECT report_id, row_order,
+       coalesce(section <> '' AND (prev IS NULL OR prev <> section), false) AS starts_section,
+       CASE WHEN section <> '' AND (prev IS NULL OR prev <> section) THEN section END AS heading
+FROM p
+"""

@@ -245,3 +245,106 @@ def append_rows(spark: SparkSession, folder: str, table: str | None = None) -> D
     table = table or new_output_dir(spark, "run_status_append")
     X.append_rows(L.daily_run_status(_t(spark, folder, "run_logs")).select(*L.STATUS_COLUMNS), table)
     return spark.read.parquet(table)
+
+
+# Reference SQL (DuckDB) over views named like the tables.
+
+COLUMN_OVERFLOW_AUDIT_SQL = """
+SELECT response_id, 'field_type' AS "column", length(field_type) AS length FROM stg_response
+ WHERE length(field_type) > 100
+UNION ALL SELECT response_id, 'label', length(label) FROM stg_response WHERE length(label) > 500
+UNION ALL SELECT response_id, 'export_label', length(export_label) FROM stg_response WHERE length(export_label) > 500
+UNION ALL SELECT response_id, 'multi_key', length(multi_key) FROM stg_response WHERE length(multi_key) > 200
+"""
+
+GROUP_STRUCTURE_SUMMARY_SQL = """
+SELECT submission_id, count(*) AS responses, count(*) FILTER (WHERE multi_key IS NULL) AS header_rows,
+       count(*) FILTER (WHERE multi_key IS NOT NULL) AS detail_rows, count(DISTINCT multi_key) AS groups
+FROM stg_response GROUP BY submission_id
+"""
+
+ATTACH_HEADERS_SQL = """
+SELECT r.response_id, r.submission_id, r.label, r.value_text, r.multi_key, s.form_id, s.submission_number,
+       s.created_at_utc, s.status
+FROM stg_response r JOIN stg_submission s USING (submission_id)
+"""
+
+HEADERS_WITHOUT_ANSWERS_SQL = """
+SELECT submission_id, form_id, created_at_utc, loaded_at_utc FROM stg_submission s
+WHERE NOT EXISTS (SELECT 1 FROM stg_response r WHERE r.submission_id = s.submission_id)
+"""
+
+SCAN_STAGED_FORM_SQL = """
+SELECT s.submission_id, s.submission_number, s.created_at_utc, s.status,
+       (SELECT count(*) FROM stg_response r WHERE r.submission_id = s.submission_id AND r.form_id = 4902155)
+         AS responses
+FROM stg_submission s WHERE s.form_id = 4902155
+"""
+
+ACTIVE_FORMS_SQL = """
+SELECT DISTINCT form_id FROM form_registry
+WHERE process_area = 'DrumFill' AND etl_process_name = 'drum_fill_etl.py' AND is_active
+"""
+
+INSERT_IF_ABSENT_SQL = """
+SELECT * FROM etl_control
+UNION ALL
+SELECT DISTINCT etl_process_name, NULL, NULL, NULL, NULL, NULL FROM form_registry
+WHERE etl_process_name IS NOT NULL AND etl_process_name NOT IN (SELECT process_name FROM etl_control)
+"""
+
+RESOLVE_LOAD_WINDOWS_SQL = """
+SELECT process_name,
+       coalesce(last_created_after_utc - INTERVAL 6 HOUR, TIMESTAMP '2025-01-01 00:00:00') AS created_after_utc,
+       strftime(coalesce(last_created_after_utc - INTERVAL 6 HOUR, TIMESTAMP '2025-01-01 00:00:00'),
+                '%Y-%m-%dT%H:%M:%SZ') AS created_after
+FROM etl_control
+"""
+
+GLOBAL_WATERMARK_SQL = """
+SELECT max(created_at_utc) - INTERVAL 1 DAY AS created_after FROM stg_submission
+"""
+
+PER_FORM_WATERMARK_SQL = """
+SELECT f.form_id, max(s.created_at_utc) - INTERVAL 1 DAY AS created_after
+FROM (SELECT DISTINCT form_id FROM form_registry WHERE is_active) f
+LEFT JOIN stg_submission s ON s.form_id = f.form_id
+GROUP BY f.form_id
+"""
+
+FORM_KEYWORD_SEARCH_SQL = """
+SELECT id, name FROM form_catalog
+WHERE contains(lower(coalesce(name, '')), 'drum') OR contains(lower(coalesce(name, '')), 'intake')
+"""
+
+MOST_RECENT_FORMS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY updated_at DESC NULLS LAST, id) AS INTEGER) AS rank, id, name, updated_at
+FROM form_catalog ORDER BY updated_at DESC NULLS LAST, id LIMIT 20
+"""
+
+LOG_STEP_STATUS_SQL = """
+SELECT log_path,
+  CASE WHEN NOT contains(content, 'Running Intake ETL') THEN 'NOT RUN'
+       WHEN NOT contains(content, 'ETL completed successfully') THEN 'FAILED' ELSE 'SUCCESS' END AS intake_status,
+  CASE WHEN NOT contains(content, 'Running Drum Fill ETL') THEN 'NOT RUN'
+       WHEN NOT contains(content, 'LOAD SUMMARY') THEN 'FAILED' ELSE 'SUCCESS' END AS drum_fill_status,
+  CASE WHEN NOT contains(content, 'Running Shift Report ETL') THEN 'NOT RUN'
+       WHEN NOT contains(content, 'ETL completed successfully') THEN 'FAILED' ELSE 'SUCCESS' END
+       AS shift_report_status,
+  CASE WHEN NOT contains(content, 'Sending Daily Report') THEN 'NOT RUN'
+       WHEN NOT contains(content, 'Email sent successfully') THEN 'FAILED' ELSE 'SUCCESS' END AS email_status
+FROM run_logs WHERE lower(log_path) LIKE '%.log'
+"""
+
+SCAN_RUN_LOGS_SQL = """
+SELECT log_path, regexp_extract(log_path, '([^/]*)$', 1) AS file_name, modified_at,
+       CAST(length(content) - length(replace(content, chr(10), ''))
+            + CASE WHEN length(content) > 0 AND NOT ends_with(content, chr(10)) THEN 1 ELSE 0 END AS BIGINT)
+         AS line_count
+FROM run_logs WHERE lower(log_path) LIKE '%.log'
+"""
+
+LATEST_RUN_LOG_SQL = """
+SELECT log_path, modified_at FROM run_logs WHERE lower(log_path) LIKE '%.log'
+ORDER BY modified_at DESC, log_path DESC LIMIT 1
+"""
