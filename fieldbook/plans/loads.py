@@ -184,8 +184,7 @@ def sniffed_load(spark: SparkSession, folder: str, process: str, area: str | Non
         # Overflow warnings for the answers written by this run; nothing is cut.
         touched = load.output("stg_response").join(best.select("response_id"), "response_id", "left_semi")
         load.write(column_overflow_audit(touched, limits), "overflow_warnings")
-        doc_latest = H.project_submission_headers(docs).agg(F.max("created_at_utc")).first()[0]
-        new_wm = _greatest(old_wm, _greatest(stats["latest"], doc_latest))
+        new_wm = _greatest(old_wm, stats["latest"])
         result = spark.createDataFrame(
             [(process, "SUCCESS", stats["fetched"], stats["distinct"], subs_counts.get("inserted", 0),
               subs_counts.get("updated", 0), fetched_responses, resp_counts.get("inserted", 0),
@@ -198,8 +197,13 @@ def sniffed_load(spark: SparkSession, folder: str, process: str, area: str | Non
                                "status", F.lit(None).cast("string").alias("error_message"),
                                *LOAD_COLUMNS[2:9])
         load.write(ledger, "run_ledger", mode="append")
-        _write_control(load, control, process, "SUCCESS", f"Loaded {stats['distinct']} submissions", new_wm,
-                       load_time, True)
+        if stats["latest"] is not None:
+            _write_control(load, control, process, "SUCCESS",
+                           f"Loaded submissions={stats['distinct']}, responses={fetched_responses}", new_wm,
+                           load_time, True)
+        else:
+            _write_control(load, control, process, "SUCCESS", "Completed successfully; watermark unchanged",
+                           None, load_time, False)
         return load.output("run_ledger").where(F.col("run_id") == run_id).select(
             "process_name", "status", *LOAD_COLUMNS[2:9], F.lit(new_wm).cast("timestamp_ntz").alias("new_watermark"))
     except Exception as exc:

@@ -16,11 +16,17 @@ from fieldbook.functions import json as J
 def usable_documents(submission_docs: DataFrame) -> DataFrame:
     """Usable fetches with the payload parsed into ``doc`` (VARIANT).
 
+    The one shuffle hashes by ``submission_id``: identical rows meet there to be dropped, and
+    every later per-submission step (latest fetch, header upsert, answer replacement) reuses
+    that partitioning instead of shuffling the payloads again.
+
     Columns: run_id, submission_id, fetched_at_utc, status_code, payload, doc.
     """
     return (submission_docs
-            .where((F.col("status_code") == 200) & J.is_object_text("payload"))
+            .where(F.col("status_code") == 200)
+            .repartition("submission_id")
             .dropDuplicates()
+            .where(J.is_object_text("payload"))
             .withColumn("doc", J.parse("payload")))
 
 
