@@ -181,9 +181,10 @@ def sniffed_load(spark: SparkSession, folder: str, process: str, area: str | Non
         resp_counts = _observed_upsert(load, load.staged("stg_response"), best, ["response_id"], RESPONSE_SET,
                                        "stg_response", stamp)
         fetched_responses = obs_f.get.get("fetched", 0)
-        # Overflow warnings for the answers written by this run; nothing is cut.
-        touched = load.output("stg_response").join(best.select("response_id"), "response_id", "left_semi")
-        load.write(column_overflow_audit(touched, limits), "overflow_warnings")
+        # Overflow warnings for the answers this run writes; nothing is cut.
+        load.write(column_overflow_audit(load.output("stg_response").join(
+            ids, "submission_id", "left_semi").where(F.col("loaded_at_utc") == _stamp(load_time)), limits),
+            "overflow_warnings")
         new_wm = _greatest(old_wm, stats["latest"])
         result = spark.createDataFrame(
             [(process, "SUCCESS", stats["fetched"], stats["distinct"], subs_counts.get("inserted", 0),
