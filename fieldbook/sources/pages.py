@@ -23,8 +23,13 @@ PROFILES = ("intake", "drum", "legacy")
 
 
 def ok_pages(list_pages: DataFrame) -> DataFrame:
-    """Status-200 pages; a page landed twice (identical row) counts once."""
-    return list_pages.where(F.col("status_code") == 200).dropDuplicates()
+    """Status-200 pages, one per (run, requested form, page): a page landed twice counts once,
+    and a page landed again with another body replaces the earlier landing (latest fetch wins,
+    ties by body text, so the choice does not depend on read order)."""
+    w = Window.partitionBy("run_id", "requested_form_id", "page").orderBy(
+        F.col("fetched_at_utc").desc(), F.col("body").desc())
+    return (list_pages.where(F.col("status_code") == 200)
+            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
 
 
 def _non_empty(arr: Column) -> Column:
@@ -89,14 +94,13 @@ def page_item_stats(list_pages: DataFrame, profile: str = "intake") -> DataFrame
         F.transform(F.coalesce(arr, F.array().cast("array<variant>")), lambda x: J.json_int(J.field(x, "form_id"))),
         lambda x: x.isNotNull())))
     is_object = F.col("body").rlike(r"^[ \t\r\n]*\{")
-    return (pages
-            .groupBy("run_id", "requested_form_id", "page")
-            .agg(F.max(F.coalesce(F.array_size(arr), F.lit(0))).cast("int").alias("items_returned"),
-                 F.max(items_kept).cast("int").alias("items_kept"),
-                 F.max(form_ids).alias("form_ids"),
-                 F.max(F.when(is_object, J.json_int(J.field(v, "total")))).alias("total"),
-                 F.max(F.when(is_object, J.json_int(J.field(v, "page")))).alias("env_page"),
-                 F.max(F.when(is_object, J.json_int(J.field(v, "per_page")))).alias("per_page")))
+    return pages.select("run_id", "requested_form_id", "page",
+                        F.coalesce(F.array_size(arr), F.lit(0)).cast("int").alias("items_returned"),
+                        items_kept.cast("int").alias("items_kept"),
+                        form_ids.alias("form_ids"),
+                        F.when(is_object, J.json_int(J.field(v, "total"))).alias("total"),
+                        F.when(is_object, J.json_int(J.field(v, "page"))).alias("env_page"),
+                        F.when(is_object, J.json_int(J.field(v, "per_page"))).alias("per_page"))
 
 
 def scan_submission_pages(list_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -107,11 +111,11 @@ def scan_submission_pages(list_pages: DataFrame, page_size: int = PAGE_SIZE) ->
     ``page_size`` items (``short_page``); when the pages run out first it is ``no_more_pages``.
     """
     arr = envelope_items("body", "intake")
-    per_page = (list_pages
-                .dropDuplicates()
-                .groupBy("run_id", "requested_form_id", "page")
-                .agg(F.max(F.col("status_code") == 200).alias("has_ok"),
-                     F.max(F.when(F.col("status_code") == 200, F.coalesce(F.array_size(arr), F.lit(0)))).alias("n")))
+    landed = list_pages.select("run_id", "requested_form_id", "page").distinct()
+    ok = ok_pages(list_pages).select("run_id", "requested_form_id", "page", F.lit(True).alias("has_ok"),
+                                     F.coalesce(F.array_size(arr), F.lit(0)).alias("n"))
+    per_page = (landed.join(ok, ["run_id", "requested_form_id", "page"], "left")
+                .withColumn("has_ok", F.coalesce("has_ok", F.lit(False))))
     w = Window.partitionBy("run_id", "requested_form_id").orderBy("page")
     ranked = per_page.where(F.col("page") >= 1).withColumn("rn", F.row_number().over(w))
     reason = (F.when(F.col("page") != F.col("rn"), "http_error")
