@@ -7,26 +7,31 @@ downstream works on the parsed VARIANT ``doc`` column, parsed once per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions import json as J
 
 
 def usable_documents(submission_docs: DataFrame) -> DataFrame:
-    """Usable fetches with the payload parsed into ``doc`` (VARIANT).
+    """Usable fetches with the payload parsed into ``doc`` (VARIANT), one per (run, listed id).
 
-    The one shuffle hashes by ``submission_id``: identical rows meet there to be dropped, and
-    every later per-submission step (latest fetch, header upsert, answer replacement) reuses
-    that partitioning instead of shuffling the payloads again.
+    Identical repeated rows count once, and when a run fetched a submission more than once
+    with different results the latest usable fetch counts (ties by payload text), so the
+    choice does not depend on read order.
+
+    The one shuffle hashes by ``submission_id``; the per-(run, id) choice and every later
+    per-submission step (latest fetch, header upsert, answer replacement) reuse that
+    partitioning instead of shuffling the payloads again.
 
     Columns: run_id, submission_id, fetched_at_utc, status_code, payload, doc.
     """
-    return (submission_docs
-            .where(F.col("status_code") == 200)
-            .repartition("submission_id")
-            .dropDuplicates()
-            .where(J.is_object_text("payload"))
+    ok = (submission_docs
+          .where(F.col("status_code") == 200)
+          .repartition("submission_id")
+          .where(J.is_object_text("payload")))
+    w = Window.partitionBy("run_id", "submission_id").orderBy(F.col("fetched_at_utc").desc(), F.col("payload").desc())
+    return (ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
             .withColumn("doc", J.parse("payload")))
 
 
