@@ -107,34 +107,41 @@ def scan_submission_pages(list_pages: DataFrame, page_size: int = PAGE_SIZE) ->
     """Which pages a paging reader consumes per (run, requested form), and why it stops.
 
     Pages are read from 1 upward. The reader stops at the first page number with no status-200
-    row (``http_error``, not consumed), with no items (``empty_page``) or with fewer than
-    ``page_size`` items (``short_page``); when the pages run out first it is ``no_more_pages``.
+    row (``http_error``, not consumed; a page number never landed counts the same), with no
+    items (``empty_page``) or with fewer than ``page_size`` items (``short_page``); when the
+    pages run out first it is ``no_more_pages``.
+
+    Expressed with aggregates and one anti join instead of an ordered window, so a run that
+    lists millions of pages of one form is still spread over many tasks: the first missing
+    page number is the smallest ``p + 1`` (or 1) that never landed.
     """
+    keys = ["run_id", "requested_form_id"]
     arr = envelope_items("body", "intake")
-    landed = list_pages.select("run_id", "requested_form_id", "page").distinct()
-    ok = ok_pages(list_pages).select("run_id", "requested_form_id", "page", F.lit(True).alias("has_ok"),
-                                     F.coalesce(F.array_size(arr), F.lit(0)).alias("n"))
-    per_page = (landed.join(ok, ["run_id", "requested_form_id", "page"], "left")
-                .withColumn("has_ok", F.coalesce("has_ok", F.lit(False))))
-    w = Window.partitionBy("run_id", "requested_form_id").orderBy("page")
-    ranked = per_page.where(F.col("page") >= 1).withColumn("rn", F.row_number().over(w))
-    reason = (F.when(F.col("page") != F.col("rn"), "http_error")
-              .when(~F.col("has_ok"), "http_error")
-              .when(F.col("n") == 0, "empty_page")
-              .when(F.col("n") < page_size, "short_page"))
-    ranked = (ranked.withColumn("reason", reason)
-              .withColumn("stop_rn", F.min(F.when(F.col("reason").isNotNull(), F.col("rn")))
-                          .over(Window.partitionBy("run_id", "requested_form_id"))))
-    consumed = (F.col("stop_rn").isNull() | (F.col("rn") < F.col("stop_rn"))
-                | ((F.col("rn") == F.col("stop_rn")) & (F.col("reason") != "http_error")))
-    summary = (ranked.groupBy("run_id", "requested_form_id")
-               .agg(F.max("stop_rn").alias("stop_rn"),
-                    F.max(F.when(F.col("rn") == F.col("stop_rn"), F.col("reason"))).alias("stop_reason"),
-                    F.max("rn").alias("last_rn"),
-                    F.sum(F.when(consumed, F.coalesce(F.col("n"), F.lit(0)))).cast("bigint").alias("items")))
-    ended = F.coalesce(F.col("stop_reason"), F.lit("no_more_pages"))
-    read = (F.when(F.col("stop_rn").isNull(), F.col("last_rn"))
-            .when(F.col("stop_reason") == "http_error", F.col("stop_rn") - 1)
-            .otherwise(F.col("stop_rn")))
-    return summary.select("run_id", "requested_form_id", read.cast("int").alias("pages_read"),
-                          F.coalesce("items", F.lit(0).cast("bigint")).alias("items"), ended.alias("ended_by"))
+    landed = list_pages.where(F.col("page") >= 1).select(*keys, "page").distinct()
+    ok = ok_pages(list_pages).select(*keys, "page", F.coalesce(F.array_size(arr), F.lit(0)).alias("n"))
+    pages = landed.join(ok, keys + ["page"], "left")
+    bad = (F.when(F.col("n").isNull(), "http_error").when(F.col("n") == 0, "empty_page")
+           .when(F.col("n") < page_size, "short_page"))
+    first_bad = (pages.where(bad.isNotNull())
+                 .groupBy(*keys).agg(F.min(F.struct("page", bad.alias("reason"))).alias("b")))
+    nexts = landed.select(*keys, (F.col("page") + 1).alias("page"))
+    starts = landed.select(*keys).distinct().withColumn("page", F.lit(1))
+    first_gap = (nexts.unionByName(starts).join(landed, keys + ["page"], "left_anti")
+                 .groupBy(*keys).agg(F.min("page").alias("gap")))
+    last = landed.groupBy(*keys).agg(F.max("page").alias("last"))
+    stop = (last.join(first_bad, keys, "left").join(first_gap, keys, "left")
+            .withColumn("bad_page", F.col("b.page"))
+            .withColumn("stop", F.least(F.col("bad_page"), F.col("gap")))
+            .withColumn("ended_by",
+                        F.when(F.col("bad_page").isNotNull() & (F.col("bad_page") <= F.col("gap")), F.col("b.reason"))
+                        .when(F.col("gap") <= F.col("last"), "http_error")
+                        .otherwise("no_more_pages"))
+            .withColumn("pages_read", (F.when(F.col("ended_by") == "no_more_pages", F.col("last"))
+                                       .when(F.col("ended_by") == "http_error", F.col("stop") - 1)
+                                       .otherwise(F.col("stop"))).cast("int"))
+            .select(*keys, "pages_read", "ended_by"))
+    items = (pages.join(stop.select(*keys, "pages_read"), keys)
+             .where(F.col("page") <= F.col("pages_read"))
+             .groupBy(*keys).agg(F.sum(F.coalesce("n", F.lit(0))).cast("bigint").alias("items")))
+    return (stop.join(items, keys, "left")
+            .select(*keys, "pages_read", F.coalesce("items", F.lit(0).cast("bigint")).alias("items"), "ended_by"))
