@@ -155,8 +155,8 @@ def sniffed_load(spark: SparkSession, folder: str, process: str, area: str | Non
         registry = load.landed("form_registry")
         forms = K.require_forms(K.active_forms(registry, etl_process_name=process), process)
         if run_id is None:
-            run_id = _first_run(load.landed("list_pages"),
-                                K.active_forms(registry, area) if area else None)
+            area_forms = registry.where(F.col("process_area") == area).select("form_id").distinct()
+            run_id = _first_run(load.landed("list_pages"), area_forms if area else None)
         bound = (old_wm - K.OVERLAP) if old_wm is not None else K.DEFAULT_START
         items = K.with_created_utc(K.exact_form_filter(PG.unwrap_envelopes(_run_pages(load, run_id, forms), "intake")))
         items = items.where(F.col("created_at_utc") >= F.lit(bound).cast("timestamp_ntz"))
@@ -241,7 +241,8 @@ def drum_fill_incremental_load(spark: SparkSession, folder: str, run_id: int | N
         registry = load.landed("form_registry")
         forms = K.require_forms(K.active_forms(registry, area, process), process)
         if run_id is None:
-            run_id = _first_run(load.landed("list_pages"), forms)
+            area_forms = registry.where(F.col("process_area") == area).select("form_id").distinct()
+            run_id = _first_run(load.landed("list_pages"), area_forms)
         items = K.exact_form_filter(PG.unwrap_envelopes(_run_pages(load, run_id, forms), "drum"))
         listed = items.where(F.col("submission_id").isNotNull()).select("submission_id").distinct()
         docs = H.quarantine_checks(_run_docs(load, run_id).join(listed, "submission_id", "left_semi"))
