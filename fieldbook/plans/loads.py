@@ -246,8 +246,13 @@ def drum_fill_incremental_load(spark: SparkSession, folder: str, run_id: int | N
         items = K.exact_form_filter(PG.unwrap_envelopes(_run_pages(load, run_id, forms), "drum"))
         listed = items.where(F.col("submission_id").isNotNull()).select("submission_id").distinct()
         docs = H.quarantine_checks(_run_docs(load, run_id).join(listed, "submission_id", "left_semi"))
-        latest = D.latest_per_key(docs, ["submission_id"], [F.col("fetched_at_utc").desc()])
-        good = latest.where(~F.col("quarantined")).drop("quarantined", "reason")
+        # The run's checked documents are written once (rejects included, with their reason);
+        # every later step reads that table instead of re-deriving it.
+        load.write(docs.select("run_id", "submission_id", "fetched_at_utc", "status_code", "payload",
+                               "quarantined", "reason"), "checked_documents")
+        checked = load.output("checked_documents")
+        good = (checked.where(~F.col("quarantined")).drop("quarantined", "reason")
+                .withColumn("doc", F.try_parse_json("payload")))
         heads = H.project_submission_headers(good)
         source = heads.select(F.col("doc_id").alias("submission_id"), *HEADER_SET)
         stamp = {"loaded_at_utc": _stamp(load_time)}
@@ -258,12 +263,13 @@ def drum_fill_incremental_load(spark: SparkSession, folder: str, run_id: int | N
         touched = good.select("submission_id")
         obs = Observation("drum_replace")
         replaced = (M.replace_children(staged, touched, new_rows, "submission_id")
-                    .observe(obs, F.count_if(F.col("origin") == "inserted").alias("inserted")))
+                    .observe(obs, F.count_if(F.col("origin") == "inserted").alias("inserted"),
+                             F.count_if(F.col("origin") == "kept").alias("kept")))
         load.write(replaced.select(*staged.columns), "stg_response")
         inserted = obs.get.get("inserted", 0)
-        deleted = staged.join(touched, "submission_id", "left_semi").count()
+        deleted = staged.count() - obs.get.get("kept", 0)
         n_listed = listed.count()
-        n_loaded = good.count()
+        n_loaded = checked.where(~F.col("quarantined")).count()
         doc_latest = heads.agg(F.max("created_at_utc")).first()[0]
         new_wm = _greatest(old_wm, doc_latest)
         msg = f"LOAD SUMMARY loaded={n_loaded} failed={n_listed - n_loaded}"
