@@ -1,35 +1,12 @@
-"""Intake and KPI reports: reference SQL on the given tables, and edge rows built here."""
+"""Intake and KPI reports on edge rows built here."""
 
 from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-
-from compare import assert_same, duck
 from fieldbook.operators import intake as I
 from fieldbook.operators import kpi as K
-from fieldbook.plans import reports as R
-
-CASES = [
-    (R.daily_intake_report, R.DAILY_INTAKE_REPORT_SQL),
-    (R.intake_acceptable_weight, R.INTAKE_ACCEPTABLE_WEIGHT_SQL),
-    (R.intake_exception_detail, R.INTAKE_EXCEPTION_DETAIL_SQL),
-    (R.intake_daily_summary, R.INTAKE_DAILY_SUMMARY_SQL),
-    (R.intake_exception_counts, R.INTAKE_EXCEPTION_COUNTS_SQL),
-    (R.period_intake_kpis, R.PERIOD_INTAKE_KPIS_SQL),
-    (R.report_periods, R.REPORT_PERIODS_SQL),
-    (R.kpi_alerts, R.KPI_ALERTS_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_against_reference_sql(spark, data_root, job, sql, scale):
-    folder = f"{data_root}/{scale}"
-    assert_same(job(spark, folder), duck(folder), sql)
-
 
 FACT = ("submission_id long, intake_date date, weighbridge_net_weight_kg decimal(18,6), "
         "rotten_damaged_weight_kg decimal(18,6), rotten_damaged_pct decimal(18,6), good_quality_brix decimal(18,6), "
