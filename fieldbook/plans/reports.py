@@ -100,7 +100,7 @@ def daily_kpi_email_report(spark: SparkSession, folder: str) -> DataFrame:
                     "production_year_start_date", F.concat(header, F.col("html")).alias("html")))
 
 
-# Reference SQL (DuckDB) for the daily intake report, over a view named intake_fact.
+# Expected-result SQL (DuckDB) for the daily intake report, over a view named intake_fact.
 DAILY_INTAKE_REPORT_SQL = """
 SELECT intake_date AS report_date,
        count(*) AS total_loads_received,

@@ -247,7 +247,7 @@ def append_rows(spark: SparkSession, folder: str, table: str | None = None) -> D
     return spark.read.parquet(table)
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected-result SQL (DuckDB) over views named like the tables.
 
 COLUMN_OVERFLOW_AUDIT_SQL = """
 SELECT response_id, 'field_type' AS "column", length(field_type) AS length FROM stg_response

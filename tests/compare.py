@@ -1,4 +1,4 @@
-"""Result comparison for tests: Spark rows against DuckDB reference SQL, as multisets."""
+"""Result comparison for tests: Spark rows against DuckDB expected-result SQL, as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that carries reference SQL (a ``<JOB>_SQL`` constant beside it) equals that SQL
+"""Every job that carries expected-result SQL (a ``<JOB>_SQL`` constant beside it) equals that SQL
 run in DuckDB over the same tables."""
 
 from __future__ import annotations
@@ -23,6 +23,6 @@ PAIRS = _pairs()
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_job_equals_reference_sql(spark, data_root, name, job, sql, scale):
+def test_job_equals_expected_sql(spark, data_root, name, job, sql, scale):
     folder = f"{data_root}/{scale}"
     assert_same(job(spark, folder), duck(folder), sql)
