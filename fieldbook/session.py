@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -38,25 +38,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
+    """The shared folder for checkpoints and written tables, as a path or URI that all executors reach.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names none (local
-    runs and tests) a fresh temporary folder is created and registered as the checkpoint dir.
+    It is the cluster's ``spark.checkpoint.dir``. A session on this machine alone that names none gets a
+    fresh temporary folder; on a cluster that is an error, as each executor would write to its own disk.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="fieldbook-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fieldbook-"))
+    return sc.getCheckpointDir()
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A folder no job has written yet, under the shared work folder."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+    return f"{work_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
