@@ -33,6 +33,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 NO_RANK = 1 << 60
 # Words up to this many bytes are merged by scanning; a heap keeps longer ones from quadratic time.
 ROW_BYTES = 96
+# Text that is split and encoded at once; it bounds the memory for places in it.
+SLICE_BYTES = 4_000_000
 # Words merged side by side.
 BLOCK_WORDS = 4096
 # Up to here every character is known to all versions of Unicode in use.
@@ -60,7 +62,7 @@ class WordCodec:
     ``remembered`` bounds the white-space separated chunks whose ids are kept between batches.
     """
 
-    def __init__(self, path: str, remembered: int = 1 << 19):
+    def __init__(self, path: str, remembered: int = 250_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
@@ -170,9 +172,8 @@ class WordCodec:
             self.older, self.chunks = self.chunks, {}
         alone: dict[str, str] = {}
         words: dict[str, list[str]] = {}
-        for chunk in chunks:
-            if chunk in self.chunks:
-                continue
+        found = list(map(self.chunks.get, chunks))
+        for chunk in [c for c, ids in zip(chunks, found) if ids is None]:
             if (known := self.older.get(chunk)) is not None:
                 self.chunks[chunk] = known
             elif chunk in self.special:
@@ -190,28 +191,39 @@ class WordCodec:
         ids = self._merge({*alone.values(), *chain.from_iterable(words.values())})
         self.chunks.update((chunk, ids[word]) for chunk, word in alone.items())
         self.chunks.update((chunk, b"".join([ids[w] for w in own])) for chunk, own in words.items())
-        return [self.chunks[c] for c in chunks]
+        return [self.chunks[c] if ids is None else ids for c, ids in zip(chunks, found)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids in one array, and where each text's ids end; a null text has none.
+        """All texts' ids in one array, and where each text's ids end; a null text has none."""
+        places = np.concatenate([[0], np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))])
+        parts, first = [(np.zeros(0, "<u4"), np.zeros(0, np.int64))], 0
+        while first < len(texts):
+            after = max(first + 1, int(np.searchsorted(places, places[first] + SLICE_BYTES, "right")) - 1)
+            parts.append(self._encode(texts[first:after]))
+            first = after
+        return np.concatenate([ids for ids, _ in parts]), np.cumsum(np.concatenate([counts for _, counts in parts]))
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids, and how many each text has.
 
         No word spans white space, so Arrow splits the texts and Python sees each distinct chunk once.
         """
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        for special in self.special:
-            texts = pc.replace_substring(texts, special, f" {special} ")
+        texts = texts.fill_null("")
+        if pc.any(pc.match_substring(texts, "<|")).as_py():
+            for special in self.special:
+                texts = pc.replace_substring(texts, special, f" {special} ")
+        else:
+            texts = pc.ascii_lower(texts)
         split = pc.ascii_split_whitespace(texts)
         chunks = split.flatten().dictionary_encode()
         known = self._learn(chunks.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        starts = np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, known), np.int32, len(known)) // 4
         which = chunks.indices.to_numpy()
         counts = sizes[which]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        flat = np.frombuffer(b"".join(known), "<u4")
-        ids = flat[np.repeat(starts[which] - ends[:-1], counts) + np.arange(ends[-1])]
-        borders = split.offsets.to_numpy() - split.offsets[0].as_py()
-        return ids, ends[borders[1:]]
+        shift = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        ids = np.frombuffer(b"".join(known), "<u4")[np.repeat(shift, counts) + np.arange(ends[-1])]
+        return ids, np.diff(ends[split.offsets.to_numpy() - split.offsets[0].as_py()])
 
     def decode(self, ids: Iterable[int]) -> str:
         """The names of the ids, special ones included, joined by spaces as the vocabulary has no decoder."""
@@ -242,10 +254,9 @@ def decode_documents(docs: DataFrame, vocabulary: str | None = None, ids: str =
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        flat, ends, names = lists.flatten().to_numpy(zero_copy_only=False).tolist(), [0], codec(path)
-        for n in lists.value_lengths().to_pylist():
-            ends.append(ends[-1] + (n or 0))
-        return pa.array([names.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+        flat, names = lists.flatten().to_numpy(zero_copy_only=False), codec(path)
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array((names.decode(part.tolist()) for part in np.split(flat, ends)[:-1]), pa.string(), size=len(lists))
 
     return docs.withColumn(into, decode(ids))
 

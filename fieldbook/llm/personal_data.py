@@ -119,9 +119,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "spans")
 
 
 def masked(text: str) -> str:
-    """The text with personal data replaced by its kind in brackets; of overlapping spans the first names it."""
+    """The text with personal data replaced by its kind in brackets; of overlapping spans the first and longest names it."""
     pieces, done = [], 0
-    for start, end, kind in sorted((a, b, kind) for kind, a, b in personal_spans(text)):
+    for kind, start, end in sorted(personal_spans(text), key=lambda s: (s[1], -s[2])):
         if start >= done:
             pieces += [text[done:start], f"[{kind.upper()}]"]
         done = max(done, end)
