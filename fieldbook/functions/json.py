@@ -21,15 +21,49 @@ from fieldbook.functions.text import col_of
 _SCALARS = ("string", "int", "number", "bool")
 
 
+# A VARIANT holds at most 128 MiB; text from this size on that doesn't parse may be sound JSON that is too large.
+LARGE_TEXT = 100_000_000
+
+
 def parse(c) -> Column:
-    """Text to VARIANT; null when the text is not JSON."""
-    return F.try_parse_json(col_of(c))
+    """Text to VARIANT; null when the text is not JSON. Very large text that can't be parsed is an error, not a null."""
+    c = col_of(c)
+    too_large = F.raise_error(F.concat(F.lit("JSON text too large to parse, bytes: "), F.octet_length(c).cast("string")))
+    return F.coalesce(F.try_parse_json(c), F.when(F.octet_length(c) >= LARGE_TEXT, too_large).cast("variant"))
+
+
+# Marks a number that stands in quotes only so that its digits survive Spark's JSON reader; a private-use character.
+NUMBER_MARK = "\ue000"
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def quote_numbers(text) -> Column:
+    """JSON text with every number outside strings quoted and marked. Reading text fields with ``from_json`` passes
+    numbers through a double, which alters ``1.50``, ``1e3`` and long fractions; marked ones keep their spelling."""
+    return F.regexp_replace(col_of(text), _BARE_NUMBER, f'$1"{NUMBER_MARK}$2{NUMBER_MARK}"')
+
+
+def unquote_numbers(text) -> Column:
+    """Text read from a document with quoted numbers, as it stands in the original."""
+    text = col_of(text)
+    return F.when(text.contains(NUMBER_MARK), F.regexp_replace(text, f'"?{NUMBER_MARK}"?', "")).otherwise(text)
+
+
+def shortest_number(v) -> Column:
+    """A JSON number as the shortest text that reads back as the same double; whole numbers without a point."""
+    v = col_of(v)
+    number = F.try_variant_get(v, "$", "double")
+    # Smaller numbers are written with an exponent.
+    exact = F.when(F.abs(number) >= 1e-4, number.cast("string").try_cast("decimal(38,21)"))
+    plain = F.rtrim(exact.cast("string"), F.lit("0"))
+    whole = F.when(F.abs(number) < 1e18, F.when(number == F.floor(number), number.cast("bigint").cast("string")))
+    return F.coalesce(whole, plain, number.cast("string"))
 
 
 def is_object_text(c) -> Column:
     """True when the text parses as a JSON object."""
     c = col_of(c)
-    return F.coalesce(c.rlike(r"^[ \t\r\n]*\{") & F.try_parse_json(c).isNotNull(), F.lit(False))
+    return F.coalesce(c.rlike(r"^[ \t\r\n]*\{") & parse(c).isNotNull(), F.lit(False))
 
 
 def field(v, name: str) -> Column:

@@ -23,8 +23,9 @@ MAX_MAGNITUDE = 10 ** 12
 
 
 def _to_decimal(text: Column) -> Column:
+    # A value just below the bound can round up to it; the column can't hold that, so it is null as well.
     wide = F.when(text.rlike(_NUMBER), text.try_cast("decimal(38,12)"))
-    return F.when(F.abs(wide) < F.lit(MAX_MAGNITUDE), wide.cast(DEC))
+    return F.when(F.abs(wide) < F.lit(MAX_MAGNITUDE), wide.try_cast(DEC))
 
 
 def num_sniffed(c) -> Column:

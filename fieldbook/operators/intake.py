@@ -41,7 +41,7 @@ def _z(c: str) -> Column:
 
 
 def _pct(part: Column, whole: Column) -> Column:
-    return F.when(whole > 0, F.try_divide(part * 100, whole)).cast("double")
+    return F.when(whole > 0, part.cast("double") * 100 / whole.cast("double"))
 
 
 def intake_acceptable_weight(fact: DataFrame) -> DataFrame:
@@ -82,9 +82,9 @@ def daily_measures(fact: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("total_loads_received"),
                 F.sum(_z(NET)).cast(SUM_TYPE).alias("total_net_weight_kg"),
                 F.sum(_z(VALUE)).cast(SUM_TYPE).alias("total_value_usd"),
-                F.avg(PRICE).cast("double").alias("avg_price_per_kg"),
-                F.avg(BRIX).cast("double").alias("avg_brix"),
-                F.avg(PH).cast("double").alias("avg_ph"),
+                F.avg(F.col(PRICE).cast("double")).alias("avg_price_per_kg"),
+                F.avg(F.col(BRIX).cast("double")).alias("avg_brix"),
+                F.avg(F.col(PH).cast("double")).alias("avg_ph"),
                 F.sum(acc).cast(SUM_TYPE).alias("acceptable_weight_kg"),
                 F.sum(_z(ROTTEN)).cast(SUM_TYPE).alias("rotten_damaged_weight_kg"),
                 _count_rule(F.col(ROTTEN_PCT) >= HIGH_ROTTEN_PCT).alias("high_rotten_loads"),

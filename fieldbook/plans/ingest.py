@@ -119,10 +119,12 @@ def project_submission_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def require_keys(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> DataFrame:
-    """Key checks per usable document; rejected documents are also written to their own output."""
-    checked = H.require_keys(_docs(spark, folder))
-    if rejects_dir:
-        checked.where(~F.col("doc_kept")).write.mode("errorifexists").parquet(rejects_dir)
+    """Key checks per usable document; rejected documents are also written, payload included, to their own output."""
+    docs = _docs(spark, folder)
+    checked = H.require_keys(docs)
+    rejected = checked.where(~F.col("doc_kept")).select("run_id", "submission_id", "reason")
+    rejected = docs.select("run_id", "submission_id", "fetched_at_utc", "payload").join(rejected, ["run_id", "submission_id"])
+    rejected.write.mode("errorifexists").parquet(rejects_dir or new_output_dir(spark, "rejected_documents"))
     return checked
 
 
@@ -203,10 +205,11 @@ def upsert_submissions(spark: SparkSession, folder: str, load_time: dt.datetime
                        out_dir: str | None = None) -> DataFrame:
     """Merge the latest fetched headers into the staged headers and write the merged table
     (without the action column) to a new folder; return the merged rows with their action."""
-    merged = merged_submissions(spark, folder, load_time)
-    out_dir = out_dir or new_output_dir(spark, "stg_submission")
-    merged.write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    path = new_output_dir(spark, "merged_submissions")
+    merged_submissions(spark, folder, load_time).write.mode("errorifexists").parquet(path)
+    merged = spark.read.parquet(path)
+    merged.drop("action").write.mode("errorifexists").parquet(out_dir or new_output_dir(spark, "stg_submission"))
+    return merged
 
 
 def merge_action_counts(spark: SparkSession, folder: str) -> DataFrame:

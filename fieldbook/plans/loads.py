@@ -358,7 +358,7 @@ def per_form_watermark_load(spark: SparkSession, folder: str, run_id: int | None
     requested = pages.select(F.col("requested_form_id").alias("form_id")).distinct()
     bounds = K.per_form_watermark(load.staged("stg_submission"), requested)
     items = _legacy_items(load, run_id).join(
-        F.broadcast(bounds.withColumnRenamed("form_id", "requested_form_id")), "requested_form_id", "left")
+        bounds.withColumnRenamed("form_id", "requested_form_id"), "requested_form_id", "left")
     kept = items.where(F.col("created_after").isNull() | (F.col("created_at_utc") > F.col("created_after")))
     kept_ids = kept.where(F.col("submission_id").isNotNull()).select("requested_form_id", "submission_id").distinct()
     actions = _legacy_upsert(load, kept_ids.select("submission_id").distinct(), run_id, "sniffed", load_time)
@@ -410,7 +410,7 @@ def replay_load_runs(spark: SparkSession, folder: str, process: str = "intake_et
     marks = marks.withColumn("prev", F.lag("watermark").over(Window.orderBy("run_id")))
     lower = K.window_start(F.coalesce(F.col("prev"), w0c))
     marks = marks.withColumn("lower_bound", lower)
-    kept = (items.join(F.broadcast(marks.select("run_id", "lower_bound")), "run_id")
+    kept = (items.join(marks.select("run_id", "lower_bound"), "run_id")
             .where(F.col("created_at_utc") >= F.col("lower_bound"))
             .groupBy("run_id").agg(F.count_distinct("submission_id").alias("items_kept")))
     return (marks.join(kept, "run_id", "left")

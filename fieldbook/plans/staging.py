@@ -116,18 +116,24 @@ def upsert_drum_rows(spark: SparkSession, folder: str, form_id: int = DRUM_FORM,
 
 
 def drum_rows_refresh(spark: SparkSession, folder: str, load_time: dt.datetime | None = None,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, drum_table: str | None = None) -> DataFrame:
     """Rebuild drum rows of every active drum-fill form and upsert them into the drum table.
 
-    The merged table (with ``loaded_at_utc`` stamped on written rows) is written in one job to
-    a new folder: all rows or none. Returns the rebuilt rows.
+    ``drum_table`` is the folder of the table as it stands; groups that it has and staging has lost
+    stay. The merged table (with ``loaded_at_utc`` stamped on written rows) is written in one job to
+    a new folder: all rows or none. Without a table the rebuilt rows are its first. Returns the table's rows.
     """
     registry = _t(spark, folder, "form_registry")
     forms = K.require_forms(K.active_forms(registry, DRUM_AREA), DRUM_AREA)
     rows = P.build_drum_rows(_t(spark, folder, "stg_submission"), _t(spark, folder, "stg_response"), forms)
     stamp = F.lit(load_time or dt.datetime(2026, 4, 6)).cast("timestamp_ntz")
     out_dir = out_dir or new_output_dir(spark, "drum_rows")
-    rows.withColumn("loaded_at_utc", stamp).write.mode("errorifexists").parquet(out_dir)
+    table = rows.withColumn("loaded_at_utc", stamp)
+    if drum_table:
+        keys = ["submission_id", "multi_key"]
+        own = [c for c in P.DRUM_COLUMNS if c not in keys]
+        table = M.upsert(spark.read.parquet(drum_table), rows, keys, own, {"loaded_at_utc": stamp}).drop("action")
+    table.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir).select(*P.DRUM_COLUMNS)
 
 

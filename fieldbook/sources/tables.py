@@ -12,12 +12,21 @@ TABLES = (
 )
 
 
+# With it, the last of the repeated keys counts, as in most JSON readers.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; filters and projections push down to the scan."""
+    """Read ``<folder>/<name>.parquet``; filters and projections push down to the scan.
+
+    Landed JSON may repeat a key in an object, which Spark's VARIANT takes only when the session allows it. Every job
+    reads its tables here, so the setting holds in sessions that callers bring along, too.
+    """
+    spark.conf.set(REPEATED_KEYS, "true")
     return spark.read.parquet(table_path(folder, name))
 
 
