@@ -15,7 +15,7 @@ import heapq
 import json
 import os
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from unicodedata import category, normalize
 
@@ -62,7 +62,7 @@ class WordCodec:
     ``remembered`` bounds the white-space separated chunks whose ids are kept between batches.
     """
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 150_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
@@ -77,13 +77,18 @@ class WordCodec:
         self.rank_at = np.argsort(pairs)
         self.pairs = pairs[self.rank_at]
         self.merged = np.array([vocabulary[a + b] for a, b in spec["model"]["merges"]], np.int64)
-        self.library = Tokenizer.from_file(path)
+        self.path = path
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words_of = regex.compile(split["pattern"]["Regex"]).findall
         self.remembered = remembered
         self.chunks: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The library's own encoder, loaded only where a text needs it."""
+        return Tokenizer.from_file(self.path)
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of parts, NO_RANK where they don't merge or one is missing (-1)."""
         pair = left << 32 | right
@@ -201,6 +206,7 @@ class WordCodec:
             after = max(first + 1, int(np.searchsorted(places, places[first] + SLICE_BYTES, "right")) - 1)
             parts.append(self._encode(texts[first:after]))
             first = after
+        pa.default_memory_pool().release_unused()
         return np.concatenate([ids for ids, _ in parts]), np.cumsum(np.concatenate([counts for _, counts in parts]))
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,16 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return hashed[0].join(hashed[1], [key, "_hash"], "left").drop("_hash")
 
 
+def hashed_sample(rows: DataFrame, key: str, wanted: int) -> DataFrame:
+    """About ``wanted`` rows and never more, the same ones each time: those whose key has a small hash.
+
+    The share is taken before the rows are ordered, so what tasks send on doesn't grow with their number.
+    """
+    share = 1.2 * wanted / max(1, rows.count())
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 40))
+    return rows.where(place < int(min(1.0, share) * (1 << 40))).orderBy(place).limit(wanted)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """The same rows, written once to the shared work folder and read back: no later step repeats their making."""
     spark: SparkSession = df.sparkSession

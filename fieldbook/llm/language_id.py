@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbook.llm.common import hashed_sample
 from fieldbook.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -112,12 +113,12 @@ def train(texts: list[bytes], labels: list[str], epochs: int = EPOCHS, seed: int
 def labelled_sample(docs: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "lang",
                     texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> tuple[list[bytes], list[str]]:
     """A bounded, repeatable sample of labelled texts: those with the smallest hashes of their ids."""
-    order = F.xxhash64(id_col)
-    start = F.pmod(F.xxhash64(order), F.greatest(F.lit(1), F.length(text) - chars)).cast("int") + 1
-    usable = docs.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    rows = usable.select(F.substr(F.col(text), start, F.lit(chars)).alias("text"), F.col(label).alias("label"), order.alias("order"))
-    rows = rows.orderBy("order", "text", "label").limit(texts).collect()
-    return [r.text.encode() for r in rows], [r.label for r in rows]
+    labelled = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    start = F.pmod(F.xxhash64(F.lit("place"), F.col(id_col)), F.greatest(F.lit(1), F.length(text) - chars)).cast("int") + 1
+    part = F.substr(F.col(text), start, F.lit(chars)).alias("text")
+    rows = hashed_sample(labelled, id_col, texts).select(part, F.col(label).alias("label")).collect()
+    rows = sorted((r.text.encode(), r.label) for r in rows if any(map(str.isalpha, r.text)))
+    return [text for text, _ in rows], [label for _, label in rows]
 
 
 def predict(docs: DataFrame, net: ByteConvNet, text: str = "text") -> DataFrame:
@@ -132,7 +133,7 @@ def predict(docs: DataFrame, net: ByteConvNet, text: str = "text") -> DataFrame:
         best, score, i = [], [], 0
         while i < len(raw):
             size, first = 0, i
-            while i < len(raw) and (i == first or size < 1 << 22):
+            while i < len(raw) and (i == first or size < 1 << 20):
                 size += len(raw[i] or b"")
                 i += 1
             windows, counts = windows_of([t or b"" for t in raw[first:i]])

@@ -142,6 +142,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     id_type = encoded.schema[id_col].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec.cache_clear()  # all texts are encoded: the worker's remembered words have done their work
         first = TaskContext.get().partitionId() << 40
         state = {"sequence": first, "filled": 0}
         open_pieces: list[tuple] = []

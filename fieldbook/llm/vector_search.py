@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldbook.llm.common import written
+from fieldbook.llm.common import hashed_sample, written
 from fieldbook.sources.tables import read_table
 
 NEIGHBOURS = 20
@@ -130,7 +130,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     spark = vectors.sparkSession
     empty = spark.createDataFrame([], f"query_id long, rank int, `{id_col}` long, score double")
     rows = vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(vector).alias("v"))
-    sample, _ = as_matrix(rows.orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).select("v").toArrow().column("v").combine_chunks())
+    sample, _ = as_matrix(hashed_sample(rows, "id", SAMPLE_VECTORS).select("v").toArrow().column("v").combine_chunks())
     if not len(sample):
         return empty
     size = sample.shape[1]
