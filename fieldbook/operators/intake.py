@@ -44,6 +44,11 @@ def _pct(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part.cast("double") * 100 / whole.cast("double"))
 
 
+def _mean(c: str) -> Column:
+    """The exact sum over the count: the same in whatever order rows arrive, and not cut to a decimal's scale."""
+    return F.try_divide(F.sum(c).cast("double"), F.count(c))
+
+
 def intake_acceptable_weight(fact: DataFrame) -> DataFrame:
     """Per delivery with an intake date: net minus rotten weight (nulls as 0, may be
     negative) and its share of the net weight, null unless the net weight is positive."""
@@ -82,9 +87,9 @@ def daily_measures(fact: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("total_loads_received"),
                 F.sum(_z(NET)).cast(SUM_TYPE).alias("total_net_weight_kg"),
                 F.sum(_z(VALUE)).cast(SUM_TYPE).alias("total_value_usd"),
-                F.avg(F.col(PRICE).cast("double")).alias("avg_price_per_kg"),
-                F.avg(F.col(BRIX).cast("double")).alias("avg_brix"),
-                F.avg(F.col(PH).cast("double")).alias("avg_ph"),
+                _mean(PRICE).alias("avg_price_per_kg"),
+                _mean(BRIX).alias("avg_brix"),
+                _mean(PH).alias("avg_ph"),
                 F.sum(acc).cast(SUM_TYPE).alias("acceptable_weight_kg"),
                 F.sum(_z(ROTTEN)).cast(SUM_TYPE).alias("rotten_damaged_weight_kg"),
                 _count_rule(F.col(ROTTEN_PCT) >= HIGH_ROTTEN_PCT).alias("high_rotten_loads"),
