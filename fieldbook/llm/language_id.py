@@ -143,7 +143,8 @@ def predict(docs: DataFrame, net: ByteConvNet, text: str = "text") -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(score, pa.float64())], ["lang_pred", "score"])
 
     known: Column = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumn("_found", scores(text)).withColumn("_known", known)
+    # Called non-deterministic, as Spark would otherwise run the network once more for a filter on its result.
+    found = docs.withColumn("_found", scores.asNondeterministic()(text)).withColumn("_known", known)
     return (
         found.withColumn("lang_pred", F.when(F.col("_known"), F.col("_found.lang_pred")).otherwise(UNDETERMINED))
         .withColumn("score", F.when(F.col("_known"), F.col("_found.score")).otherwise(0.0))

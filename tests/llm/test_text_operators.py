@@ -99,3 +99,9 @@ def test_search_recalls_the_true_neighbours(spark):
 def test_search_without_vectors_finds_nothing(spark, rows):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert vector_search.nearest_neighbours(vectors, vectors).count() == 0
+
+
+def test_a_filter_on_the_language_runs_the_network_once(documents):
+    found = language_id.predict(documents((1, "some words")), language_id.train([b"some words"], ["en"], epochs=1)).where("score > 0")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.lang_pred for r in found.collect()] == ["en"]
