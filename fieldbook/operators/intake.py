@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbook.functions.text import blank_to_null
+
 NET = "weighbridge_net_weight_kg"
 ROTTEN = "rotten_damaged_weight_kg"
 ROTTEN_PCT = "rotten_damaged_pct"
@@ -186,3 +188,21 @@ def period_intake_kpis(fact: DataFrame, report_date: dt.date) -> DataFrame:
                      *[F.coalesce(F.col(f"`{m}|{p}`"), F.lit(0.0)).alias(p) for p in PERIODS]) for m in metrics]
     return (wide.select(F.explode(F.array(*rows)).alias("r"))
             .select(r.alias("report_date"), "r.metric", *[f"r.{p}" for p in PERIODS]))
+
+
+def grower_intake_summary(fact: DataFrame) -> DataFrame:
+    """Per grower (name without case and padding; null for all unnamed): loads, weights, value and exceptions."""
+    broken = F.lit(False)
+    for _, rule in exception_rules():
+        broken = broken | F.coalesce(rule, F.lit(False))
+    totals = fact.groupBy(F.lower(blank_to_null("grower_name")).alias("grower")).agg(
+        F.count("*").alias("loads"),
+        F.sum(_z(NET)).cast(SUM_TYPE).alias("net_weight_kg"),
+        F.sum(_z(ROTTEN)).cast(SUM_TYPE).alias("rotten_damaged_weight_kg"),
+        _mean(BRIX).alias("avg_brix"),
+        F.sum(_z(VALUE)).cast(SUM_TYPE).alias("total_value_usd"),
+        F.count_if(broken).alias("exception_loads"))
+    good = F.col("net_weight_kg") - F.col("rotten_damaged_weight_kg")
+    return totals.select("grower", "loads", "net_weight_kg", "rotten_damaged_weight_kg",
+                         _pct(good, F.col("net_weight_kg")).alias("acceptable_pct"),
+                         "avg_brix", "total_value_usd", "exception_loads")

@@ -240,6 +240,14 @@ def replace_child_rows(spark: SparkSession, folder: str) -> DataFrame:
                       "origin")
 
 
+def child_replacement_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many staged answers a replacement deletes and how many it inserts."""
+    staged = _t(spark, folder, "stg_response").count()
+    kept = F.count_if(F.col("origin") == "kept")
+    return replace_child_rows(spark, folder).agg((F.lit(staged) - kept).alias("deleted"),
+                                                 F.count_if(F.col("origin") == "inserted").alias("inserted"))
+
+
 def missed_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
     heads = H.project_submission_headers(_docs(spark, folder)).where(
         F.col("revision") & F.col("revised_at_utc").isNotNull() & F.col("doc_id").isNotNull())
@@ -253,6 +261,12 @@ def missed_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
             .select("submission_id", "staged_revised_at", "doc_revised_at", "run_id", "created_at_utc"))
 
 
+def lost_submission_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions to fetch again: listed by some run, but never fetched well and not staged."""
+    items = K.with_created_utc(K.exact_form_filter(PG.unwrap_envelopes(_t(spark, folder, "list_pages"), "intake")))
+    return DOC.lost_submissions(items, _t(spark, folder, "submission_docs"), _t(spark, folder, "stg_submission"))
+
+
 def run_metrics(spark: SparkSession, folder: str, ledger_dir: str | None = None) -> DataFrame:
     """One ledger row per polling run: items fetched and kept, answers fetched, status.
 

@@ -419,10 +419,13 @@ def replay_load_runs(spark: SparkSession, folder: str, process: str = "intake_et
 
 
 def advance_watermarks(spark: SparkSession, folder: str, out_dir: str | None = None,
-                       run_time: dt.datetime = LOAD_TIME) -> DataFrame:
+                       run_time: dt.datetime = LOAD_TIME, failures: dict[str, str] | None = None) -> DataFrame:
     """Move each process's watermark to the latest creation time its forms listed at or after
     its window start, never backwards, with status and message; written as the new control
-    table (the last write of a polling cycle)."""
+    table (the last write of a polling cycle).
+
+    ``failures`` names the processes whose run failed, with the error: they keep their watermark
+    and their last success, and store FAILED with the message cut to its limit."""
     control = read_table(spark, folder, "etl_control")
     registry = read_table(spark, folder, "form_registry")
     windows = K.resolve_load_windows(control)
@@ -430,19 +433,24 @@ def advance_watermarks(spark: SparkSession, folder: str, out_dir: str | None = N
         F.col("etl_process_name").alias("process_name"), F.col("form_id").alias("requested_form_id")).distinct()
     items = K.with_created_utc(K.exact_form_filter(PG.unwrap_envelopes(read_table(spark, folder, "list_pages"),
                                                                        "intake")))
-    seen = (items.join(F.broadcast(active), "requested_form_id")
-            .join(F.broadcast(windows.select("process_name", "created_after_utc")), "process_name")
+    seen = (items.join(active, "requested_form_id")
+            .join(windows.select("process_name", "created_after_utc"), "process_name")
             .where(F.col("created_at_utc") >= F.col("created_after_utc"))
             .groupBy("process_name").agg(F.max("created_at_utc").alias("latest"),
                                          F.count_distinct("submission_id").alias("n")))
     j = control.join(seen, "process_name", "left")
-    has = F.col("latest").isNotNull()
+    error = F.lit(None).cast("string")
+    for process, message in (failures or {}).items():
+        error = F.when(F.col("process_name") == process, message[:MESSAGE_LIMIT]).otherwise(error)
+    j = j.withColumn("error", error)
+    failed = F.col("error").isNotNull()
+    has = F.col("latest").isNotNull() & ~failed
     out = j.select(
         "process_name",
         F.when(has, F.greatest("last_created_after_utc", "latest")).otherwise(F.col("last_created_after_utc"))
         .alias("last_created_after_utc"),
-        F.lit("SUCCESS").alias("last_status"),
-        F.when(has, F.concat(F.lit("Loaded submissions="), F.col("n").cast("string")))
+        F.when(failed, "FAILED").otherwise("SUCCESS").alias("last_status"),
+        F.when(failed, F.col("error")).when(has, F.concat(F.lit("Loaded submissions="), F.col("n").cast("string")))
         .otherwise(F.lit("No new submissions found; watermark unchanged")).alias("last_message"),
         F.when(has, _stamp(run_time)).otherwise(F.col("last_successful_run_utc")).alias("last_successful_run_utc"),
         _stamp(run_time).alias("updated_at_utc"))

@@ -268,3 +268,31 @@ SELECT report_id, row_order,
        CASE WHEN section <> '' AND (prev IS NULL OR prev <> section) THEN section END AS heading
 FROM p
 """
+
+
+def grower_intake_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What each grower delivered over all intake rows, with or without a date."""
+    return I.grower_intake_summary(_fact(spark, folder))
+
+
+GROWER_INTAKE_SUMMARY_SQL = r"""
+WITH named AS (
+  SELECT *, lower(nullif(regexp_replace(grower_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '')) AS grower
+  FROM intake_fact
+), totals AS (
+  SELECT grower, count(*) AS loads,
+         sum(coalesce(weighbridge_net_weight_kg, 0)) AS net_weight_kg,
+         sum(coalesce(rotten_damaged_weight_kg, 0)) AS rotten_damaged_weight_kg,
+         CAST(sum(good_quality_brix) AS DOUBLE) / nullif(count(good_quality_brix), 0) AS avg_brix,
+         sum(coalesce(usd_total_value, 0)) AS total_value_usd,
+         count(*) FILTER (WHERE rotten_damaged_pct >= 10 OR good_quality_brix < 12
+                          OR weighbridge_net_weight_kg IS NULL OR usd_total_value IS NULL) AS exception_loads
+  FROM named GROUP BY grower
+)
+SELECT grower, loads, net_weight_kg, rotten_damaged_weight_kg,
+       CASE WHEN net_weight_kg > 0
+            THEN CAST(net_weight_kg - rotten_damaged_weight_kg AS DOUBLE) * 100 / CAST(net_weight_kg AS DOUBLE) END
+         AS acceptable_pct,
+       avg_brix, total_value_usd, exception_loads
+FROM totals
+"""

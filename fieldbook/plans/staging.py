@@ -149,6 +149,12 @@ def build_intake_fact(spark: SparkSession, folder: str, process_area: str = "Int
     return P.build_intake_fact(_t(spark, folder, "stg_submission"), _t(spark, folder, "stg_response"), forms)
 
 
+def shift_report_kpis(spark: SparkSession, folder: str, process_area: str = "ShiftReport") -> DataFrame:
+    """Bins, paste, drums and downtime of every staged shift report, on active and retired forms."""
+    forms = _t(spark, folder, "form_registry").where(F.col("process_area") == process_area)
+    return P.shift_report_kpis(_t(spark, folder, "stg_submission"), _t(spark, folder, "stg_response"), forms)
+
+
 # --- control and registry -------------------------------------------------------------
 
 def active_forms(spark: SparkSession, folder: str, process_area: str = DRUM_AREA,

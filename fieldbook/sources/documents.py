@@ -47,3 +47,23 @@ def scan_submission_details(submission_docs: DataFrame) -> DataFrame:
         F.max(F.when(ok, pid)).alias("payload_id"))
     return pairs.select("run_id", "submission_id", "fetched_ok",
                         F.when(F.col("fetched_ok"), F.col("payload_id")).alias("payload_id"))
+
+
+def lost_submissions(items: DataFrame, submission_docs: DataFrame, staged: DataFrame) -> DataFrame:
+    """Listed submissions that are not staged and that no run ever fetched a usable document for.
+
+    ``items`` are listed items with ``created_at_utc``. Payloads are judged and hashed where they are read,
+    so only narrow rows are shuffled; identical fetch rows count once.
+    """
+    listed = items.where(F.col("submission_id").isNotNull()).groupBy("submission_id").agg(
+        F.max("requested_form_id").alias("form_id"), F.max("created_at_utc").alias("created_at_utc"),
+        F.min("run_id").alias("first_run_id"), F.max("run_id").alias("last_run_id"))
+    usable = F.coalesce((F.col("status_code") == 200) & J.is_object_text("payload"), F.lit(False))
+    fetches = (submission_docs.withColumn("_usable", usable)
+               .withColumn("payload", F.sha2(F.col("payload").cast("binary"), 256)).distinct()
+               .groupBy("submission_id").agg(F.count("*").alias("failed_fetches"), F.max("_usable").alias("_usable")))
+    return (listed.join(staged.select("submission_id"), "submission_id", "left_anti")
+            .join(fetches, "submission_id", "left")
+            .where(~F.coalesce("_usable", F.lit(False)))
+            .select("submission_id", "form_id", "created_at_utc", "first_run_id", "last_run_id",
+                    F.coalesce("failed_fetches", F.lit(0).cast("bigint")).alias("failed_fetches")))
