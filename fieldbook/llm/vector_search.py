@@ -4,6 +4,8 @@ Each half of a vector is quantised by its own codebook, and a pair of centroids
 pairs in order of their summed nearness, with a heap, until the visited cells hold the wanted share of all
 vectors; the vectors in them are then ranked by their exact inner product. Cells are laid end to end and cut into
 blocks of equal size, so a crowded cell is spread over several tasks, and queries go only to blocks they visit.
+A query takes along the score of its k-th best vector in a sample of the cells it visits. What scores less can't be
+among its k nearest, so blocks return few vectors for it and not k each.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from fieldbook.sources.tables import read_table
 
 NEIGHBOURS = 20
 CENTROIDS = 64
-# Vectors that the codebooks are fitted on; every vector is indexed.
+# Vectors that the codebooks are fitted on and that give queries their least score; every vector is indexed.
 SAMPLE_VECTORS = 20_000
 # A query visits cells with this share of all vectors, and at least so many. Vectors without clusters need half of
 # them for 95 % of the true neighbours; clustered ones reach that with far fewer.
@@ -93,9 +95,24 @@ class MultiIndex:
         return cells
 
 
+def least_scores(ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+                 visits: list[list[int]], k: int) -> list[float]:
+    """For each query, the k-th best score of the given vectors in cells it visits; minus infinity for fewer than k."""
+    least = []
+    for first in range(0, len(queries), 128):
+        some = slice(first, first + 128)
+        for query_id, visited, scores in zip(query_ids[some], visits[some], queries[some] @ vectors.T):
+            scores = scores[np.isin(cells, visited, kind="table") & (ids != query_id)]
+            least.append(float(np.partition(scores, -k)[-k]) - ROUNDING if len(scores) >= k else -np.inf)
+    return least
+
+
 def best_in_block(ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                  visits: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's k best vectors of a block among the cells it visits: query ids, vector ids, scores."""
+                  visits: list[np.ndarray], floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's k best vectors of a block among the cells it visits, if they reach its least score.
+
+    Returns query ids, vector ids and scores.
+    """
     order = np.argsort(cells, kind="stable")
     ids, vectors, cells = ids[order], vectors[order], cells[order]
     found = []
@@ -113,7 +130,7 @@ def best_in_block(ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, query
         scores[query_ids[some, None] == ids] = -np.inf
         for q, row in enumerate(scores, first):
             least = np.partition(row, -k)[-k] - ROUNDING if len(row) > k else -np.inf
-            close = np.flatnonzero((row >= least) & (row > -np.inf))
+            close = np.flatnonzero((row >= max(least, floors[q])) & (row > -np.inf))
             exact = (vectors[close] * queries[q]).sum(1)
             top = np.lexsort((ids[close], -exact))[:k]
             found.append((np.full(len(top), query_ids[q]), ids[close[top]], exact[top]))
@@ -130,12 +147,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     spark = vectors.sparkSession
     empty = spark.createDataFrame([], f"query_id long, rank int, `{id_col}` long, score double")
     rows = vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(vector).alias("v"))
-    sample, _ = as_matrix(hashed_sample(rows, "id", SAMPLE_VECTORS).select("v").toArrow().column("v").combine_chunks())
+    sampled = hashed_sample(rows, "id", SAMPLE_VECTORS).toArrow()
+    sample, where = as_matrix(sampled.column("v").combine_chunks())
+    sample_ids = sampled.column("id").to_numpy()[where]
     if not len(sample):
         return empty
     size = sample.shape[1]
     index = MultiIndex([k_means(sample[:, :size // 2], CENTROIDS), k_means(sample[:, size // 2:], CENTROIDS, seed=1)])
 
+    sample_cells = index.cells(sample)
+
     @F.arrow_udf("int")
     def cell_of(v: pa.Array) -> pa.Array:
         usable, where = as_matrix(v, size)
@@ -154,17 +175,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     asked = queries.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("query_id"), F.col(vector).alias("q"))
     chunks = max(1, -(-asked.count() // BLOCK_QUERIES))
 
-    @F.arrow_udf("array<struct<block: int, cells: array<int>>>")
-    def visits(q: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<block: int, cells: array<int>, floor: double>>")
+    def visits(query_id: pa.Array, q: pa.Array) -> pa.Array:
         usable, where = as_matrix(q, size)
         out = [[] for _ in range(len(q))]
-        for i, query in zip(where.tolist(), usable):
+        visited = [index.visited(query, wanted) for query in usable]
+        floors = least_scores(sample_ids, sample, sample_cells, query_id.to_numpy()[where], usable, visited, k)
+        for i, cells, floor in zip(where.tolist(), visited, floors):
             blocks: dict[int, list[int]] = {}
-            for cell in index.visited(query, wanted):
+            for cell in cells:
                 for block in range(index.starts[cell] // block_size, (index.starts[cell + 1] - 1) // block_size + 1):
                     blocks.setdefault(block, []).append(cell)
-            out[i] = [{"block": b, "cells": c} for b, c in blocks.items()]
-        return pa.array(out, pa.list_(pa.struct([("block", pa.int32()), ("cells", pa.list_(pa.int32()))])))
+            out[i] = [{"block": b, "cells": c, "floor": floor} for b, c in blocks.items()]
+        return pa.array(out, pa.list_(pa.struct([("block", pa.int32()), ("cells", pa.list_(pa.int32())), ("floor", pa.float64())])))
 
     @F.arrow_udf("int")
     def block_of(cell: pa.Array, spread: pa.Array) -> pa.Array:
@@ -179,12 +202,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
             v, _ = as_matrix(there.column("v").combine_chunks(), size)
             q, _ = as_matrix(asking.column("q").combine_chunks(), size)
             cells = [np.array(c) for c in asking.column("cells").to_pylist()]
-            found = best_in_block(there.column("id").to_numpy(), v, there.column("cell").to_numpy(), asking.column("query_id").to_numpy(), q, cells, k)
+            found = best_in_block(there.column("id").to_numpy(), v, there.column("cell").to_numpy(),
+                                  asking.column("query_id").to_numpy(), q, cells, asking.column("floor").to_numpy(), k)
         return pa.table(dict(zip(("query_id", "id", "score"), found)))
 
     spread = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     blocks = entries.withColumn("block", block_of("cell", spread)).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    probes = asked.withColumn("visit", F.explode(visits("q"))).select(
+    probes = asked.withColumn("visit", F.explode(visits("query_id", "q"))).select(
         "query_id", "q", "visit.*", F.pmod(F.xxhash64("query_id"), F.lit(chunks)).cast("int").alias("chunk"))
     near = blocks.groupBy("block", "chunk").cogroup(probes.groupBy("block", "chunk")).applyInArrow(search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
