@@ -8,7 +8,8 @@ ledger row and, last, the control table with the new watermark, each to a new fo
 
 Counters are gathered with ``DataFrame.observe`` while the merged tables are written, so no
 table is computed twice. A failed run stores ``FAILED`` and its message (cut to 1,000
-characters) in the control table and keeps the watermark.
+characters) in the control table and keeps the watermark. Written rows are stamped with
+``load_time``, by default the time at which the load starts.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ from fieldbook.sources import documents as DOC
 from fieldbook.sources import pages as PG
 from fieldbook.sources.tables import read_table
 
-LOAD_TIME = dt.datetime(2026, 4, 6)
 MESSAGE_LIMIT = 1000
 LEDGER_ERROR_LIMIT = 4000
 NARROW_SET = ("form_id", "submission_number", "created_at_utc", "status")
@@ -72,6 +72,11 @@ class Load:
         return self.spark.read.parquet(self.path(name))
 
 
+def _now() -> dt.datetime:
+    """The current time in UTC, without a zone as staging stores it."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _stamp(t: dt.datetime):
     return F.lit(t).cast("timestamp_ntz")
 
@@ -131,6 +136,15 @@ def _write_control(load: Load, control: DataFrame, process: str, status: str, me
     load.write(out, "etl_control")
 
 
+def _append_ledger(path: str, run: DataFrame, run_id: int | None, started: dt.datetime, error: str | None = None) -> None:
+    """Append a run's row to the ledger; counters that a failed run lacks are null."""
+    counters = [F.col(c) if c in run.columns else F.lit(None).cast("bigint").alias(c) for c in LOAD_COLUMNS[2:9]]
+    run.select(F.lit(run_id).cast("bigint").alias("run_id"), "process_name", _stamp(started).alias("started_at_utc"),
+               _stamp(_now()).alias("ended_at_utc"), "status",
+               F.lit(error and error[:LEDGER_ERROR_LIMIT]).cast("string").alias("error_message"),
+               *counters).coalesce(1).write.mode("append").parquet(path)
+
+
 def _greatest(old, new):
     vals = [v for v in (old, new) if v is not None]
     return max(vals) if vals else None
@@ -138,16 +152,21 @@ def _greatest(old, new):
 
 def sniffed_load(spark: SparkSession, folder: str, process: str, area: str | None, run_id: int | None = None,
                  date_order: str = "intake", limits: dict | None = None, staged_dir: str | None = None,
-                 out_dir: str | None = None, load_time: dt.datetime = LOAD_TIME) -> DataFrame:
+                 out_dir: str | None = None, load_time: dt.datetime | None = None, ledger_dir: str | None = None,
+                 overlap: dt.timedelta = K.OVERLAP) -> DataFrame:
     """The intake-style load of one run (also the shift-report load with its own profile).
 
     Items: the run's status-200 pages of the process's active forms (intake envelope rule),
-    of exactly the requested form, created at or after the watermark minus 6 hours. Headers
+    of exactly the requested form, created at or after the watermark minus ``overlap``. Headers
     (last listing per id) are upserted into ``stg_submission``; the run's documents of those
     ids are flattened by sniffing, deduplicated per response id and upserted into
     ``stg_response``; answers removed upstream stay. Then a ledger row and the control row.
+
+    ``ledger_dir`` is a ledger that runs share: each appends its row, failed runs with their error
+    (cut to 4,000 characters). By default a run has its own ledger under ``out_dir``.
     """
     load = Load(spark, folder, staged_dir, out_dir, "intake_load")
+    load_time = load_time or _now()
     control = load.staged("etl_control")
     row = _control_row(control, process)
     old_wm = row["last_created_after_utc"] if row else None
@@ -157,7 +176,7 @@ def sniffed_load(spark: SparkSession, folder: str, process: str, area: str | Non
         if run_id is None:
             area_forms = registry.where(F.col("process_area") == area).select("form_id").distinct()
             run_id = _first_run(load.landed("list_pages"), area_forms if area else None)
-        bound = (old_wm - K.OVERLAP) if old_wm is not None else K.DEFAULT_START
+        bound = (old_wm - overlap) if old_wm is not None else K.DEFAULT_START
         items = K.with_created_utc(K.exact_form_filter(PG.unwrap_envelopes(_run_pages(load, run_id, forms), "intake")))
         items = items.where(F.col("created_at_utc") >= F.lit(bound).cast("timestamp_ntz"))
         stats = items.agg(F.count(F.lit(1)).alias("fetched"), F.count_distinct("submission_id").alias("distinct"),
@@ -193,11 +212,7 @@ def sniffed_load(spark: SparkSession, folder: str, process: str, area: str | Non
             "process_name string, status string, submissions_fetched bigint, submissions_after_filter bigint, "
             "submissions_inserted bigint, submissions_updated bigint, responses_fetched bigint, "
             "responses_inserted bigint, responses_updated bigint, new_watermark timestamp_ntz")
-        ledger = result.select(F.lit(run_id).cast("bigint").alias("run_id"), "process_name",
-                               _stamp(load_time).alias("started_at_utc"), _stamp(load_time).alias("ended_at_utc"),
-                               "status", F.lit(None).cast("string").alias("error_message"),
-                               *LOAD_COLUMNS[2:9])
-        load.write(ledger, "run_ledger", mode="append")
+        _append_ledger(ledger_dir or load.path("run_ledger"), result, run_id, load_time)
         if stats["latest"] is not None:
             _write_control(load, control, process, "SUCCESS",
                            f"Loaded submissions={stats['distinct']}, responses={fetched_responses}", new_wm,
@@ -205,9 +220,10 @@ def sniffed_load(spark: SparkSession, folder: str, process: str, area: str | Non
         else:
             _write_control(load, control, process, "SUCCESS", "Completed successfully; watermark unchanged",
                            None, load_time, False)
-        return load.output("run_ledger").where(F.col("run_id") == run_id).select(
-            "process_name", "status", *LOAD_COLUMNS[2:9], F.lit(new_wm).cast("timestamp_ntz").alias("new_watermark"))
+        return result
     except Exception as exc:
+        failed = spark.createDataFrame([(process, "FAILED")], "process_name string, status string")
+        _append_ledger(ledger_dir or load.path("run_ledger"), failed, run_id, load_time, str(exc))
         _write_control(load, control, process, "FAILED", str(exc), None, load_time, False)
         raise
 
@@ -225,7 +241,7 @@ def shift_report_incremental_load(spark: SparkSession, folder: str, run_id: int
 
 def drum_fill_incremental_load(spark: SparkSession, folder: str, run_id: int | None = None,
                                staged_dir: str | None = None, out_dir: str | None = None,
-                               load_time: dt.datetime = LOAD_TIME) -> DataFrame:
+                               load_time: dt.datetime | None = None) -> DataFrame:
     """Load one polling run of the drum-fill forms with declared typing.
 
     Each listed id loads whole or not at all: its latest usable document of the run must pass
@@ -234,6 +250,7 @@ def drum_fill_incremental_load(spark: SparkSession, folder: str, run_id: int | N
     """
     process, area = "drum_fill_etl.py", "DrumFill"
     load = Load(spark, folder, staged_dir, out_dir, "drum_load")
+    load_time = load_time or _now()
     control = load.staged("etl_control")
     row = _control_row(control, process)
     old_wm = row["last_created_after_utc"] if row else None
@@ -330,10 +347,11 @@ def _legacy_items(load: Load, run_id: int) -> DataFrame:
 
 def legacy_global_watermark_load(spark: SparkSession, folder: str, run_id: int | None = None,
                                  staged_dir: str | None = None, out_dir: str | None = None,
-                                 load_time: dt.datetime = LOAD_TIME) -> DataFrame:
+                                 load_time: dt.datetime | None = None) -> DataFrame:
     """Legacy load: one bound for all forms (latest staged creation minus a day), items of
     the run deduplicated (last listing wins), then kept when created strictly after it."""
     load = Load(spark, folder, staged_dir, out_dir, "legacy_load")
+    load_time = load_time or _now()
     if run_id is None:
         run_id = _first_run(load.landed("list_pages"), None)
     bound = K.global_watermark(load.staged("stg_submission")).first()[0]
@@ -347,11 +365,12 @@ def legacy_global_watermark_load(spark: SparkSession, folder: str, run_id: int |
 
 def per_form_watermark_load(spark: SparkSession, folder: str, run_id: int | None = None,
                             staged_dir: str | None = None, out_dir: str | None = None,
-                            load_time: dt.datetime = LOAD_TIME) -> DataFrame:
+                            load_time: dt.datetime | None = None) -> DataFrame:
     """Legacy load with one bound per form (its latest staged creation minus a day, none when
     the form has no staged rows); the time filter runs before the dedupe; sniffed typing with
     day-first dates and no 12-hour times."""
     load = Load(spark, folder, staged_dir, out_dir, "per_form_load")
+    load_time = load_time or _now()
     if run_id is None:
         run_id = _first_run(load.landed("list_pages"), None)
     pages = load.landed("list_pages").where(F.col("run_id") == run_id)
@@ -375,10 +394,11 @@ def per_form_watermark_load(spark: SparkSession, folder: str, run_id: int | None
 def backfill_window_load(spark: SparkSession, folder: str, run_id: int | None = None,
                          after: str = "2026-02-14T00:00:00Z", before: str = "2026-02-24T01:00:00Z",
                          staged_dir: str | None = None, out_dir: str | None = None,
-                         load_time: dt.datetime = LOAD_TIME) -> DataFrame:
+                         load_time: dt.datetime | None = None) -> DataFrame:
     """Backfill over a fixed creation window (both ends included), picking up edits that
     creation-time polling misses; the process watermark is not touched."""
     load = Load(spark, folder, staged_dir, out_dir, "backfill_load")
+    load_time = load_time or _now()
     if run_id is None:
         run_id = int(load.landed("list_pages").agg(F.max("run_id")).first()[0])
     items = K.backfill_window(K.exact_form_filter(PG.unwrap_envelopes(
@@ -419,13 +439,14 @@ def replay_load_runs(spark: SparkSession, folder: str, process: str = "intake_et
 
 
 def advance_watermarks(spark: SparkSession, folder: str, out_dir: str | None = None,
-                       run_time: dt.datetime = LOAD_TIME, failures: dict[str, str] | None = None) -> DataFrame:
+                       run_time: dt.datetime | None = None, failures: dict[str, str] | None = None) -> DataFrame:
     """Move each process's watermark to the latest creation time its forms listed at or after
     its window start, never backwards, with status and message; written as the new control
     table (the last write of a polling cycle).
 
     ``failures`` names the processes whose run failed, with the error: they keep their watermark
     and their last success, and store FAILED with the message cut to its limit."""
+    run_time = run_time or _now()
     control = read_table(spark, folder, "etl_control")
     registry = read_table(spark, folder, "form_registry")
     windows = K.resolve_load_windows(control)

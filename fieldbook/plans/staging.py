@@ -6,6 +6,7 @@ Each is a function of ``(spark, folder)`` reading the named tables of ``folder``
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from fieldbook.operators import answers as A
 from fieldbook.operators import catalog as C
 from fieldbook.operators import control as K
 from fieldbook.operators import merge as M
+from fieldbook.operators import periods
 from fieldbook.operators import pivot as P
 from fieldbook.operators import runlogs as L
+from fieldbook.operators.periods import FACTORY_METRICS, Metric
 from fieldbook.session import new_output_dir
 from fieldbook.sources import exports as X
 from fieldbook.sources.tables import read_table
@@ -155,6 +158,11 @@ def shift_report_kpis(spark: SparkSession, folder: str, process_area: str = "Shi
     return P.shift_report_kpis(_t(spark, folder, "stg_submission"), _t(spark, folder, "stg_response"), forms)
 
 
+def period_kpi_matrix(spark: SparkSession, folder: str, metrics: Sequence[Metric] = FACTORY_METRICS) -> DataFrame:
+    """The factory's key figures for the day, week, month and year to every date, from staged answers."""
+    return periods.period_kpi_matrix(build_intake_fact(spark, folder), shift_report_kpis(spark, folder), metrics)
+
+
 # --- control and registry -------------------------------------------------------------
 
 def active_forms(spark: SparkSession, folder: str, process_area: str = DRUM_AREA,
