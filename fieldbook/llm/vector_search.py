@@ -102,7 +102,7 @@ def least_scores(ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, query_
     for first in range(0, len(queries), 128):
         some = slice(first, first + 128)
         for query_id, visited, scores in zip(query_ids[some], visits[some], queries[some] @ vectors.T):
-            scores = scores[np.isin(cells, visited, kind="table") & (ids != query_id)]
+            scores = scores[np.isin(cells, np.array(visited, np.int64), kind="table") & (ids != query_id)]
             least.append(float(np.partition(scores, -k)[-k]) - ROUNDING if len(scores) >= k else -np.inf)
     return least
 
