@@ -12,7 +12,6 @@ from fieldbook.functions.times import iso_to_utc, utc_text
 # With no stored watermark a process loads from this instant, with no overlap.
 DEFAULT_START = dt.datetime(2025, 1, 1, 0, 0, 0)
 OVERLAP = dt.timedelta(hours=6)
-VARIANT_OVERLAP = dt.timedelta(days=1)
 LEGACY_OVERLAP = dt.timedelta(days=1)
 
 
