@@ -2,8 +2,9 @@
 
 Every window of a sequence's length is opened by a seed document and filled with the seed's best unused
 neighbours by BM25 over token ids. The neighbour that crosses the window's end is cut there, and its rest is
-the next seed, so windows are full and no token is lost. The inverted index is sharded: each task reads its
-documents in runs of a bounded number of tokens, indexes one run at a time, and carries an unfinished window over
+the next seed, so windows are full and no token is lost. The inverted index is sharded: all documents of the corpus
+are first sorted by topic, so that a shard holds what belongs together, wherever it was stored. Each task then reads
+its documents in runs of a bounded number of tokens, indexes one run at a time, and carries an unfinished window over
 to the next. Document frequencies and the mean length come from the whole corpus.
 """
 
@@ -19,13 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.llm.bpe import codec, default_vocabulary
-from fieldbook.llm.common import written
+from fieldbook.llm.common import hashed_sample, written
+from fieldbook.llm.topics import DIMENSIONS, grow_tree, term_vector
 from fieldbook.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # Tokens that one shard of the index holds.
 SHARD_TOKENS = 4_000_000
+# Documents from which topics are learnt.
+TOPIC_SAMPLE = 8192
 # A seed is searched by its most telling terms.
 QUERY_TERMS = 24
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -61,6 +65,32 @@ def corpus_terms(encoded: DataFrame, vocabulary_size: int) -> CorpusTerms:
     return CorpusTerms(np.log1p((documents - found + 0.5) / (found + 0.5)), tokens / max(1, documents))
 
 
+def sorted_by_topic(encoded: DataFrame, id_col: str, corpus: CorpusTerms) -> DataFrame:
+    """Deal all documents out anew, so that those with similar terms follow each other in one task.
+
+    The order is by topic, then by the most telling term, then by a hash of the id: topics of any size spread
+    over as many tasks as they need.
+    """
+    context = encoded.sparkSession.sparkContext
+    rarity = context.broadcast(corpus.rarity)
+
+    @F.arrow_udf("binary")
+    def vector(documents: pa.Array) -> pa.Array:
+        return pa.array([term_vector(np.frombuffer(d.as_py(), np.uint16), rarity.value)[0].tobytes() for d in documents], pa.binary())
+
+    sample = hashed_sample(encoded, id_col, TOPIC_SAMPLE).select(vector("ids").alias("vector")).collect()
+    tree = context.broadcast(grow_tree(np.array([np.frombuffer(r.vector, np.int64) for r in sample]).reshape(-1, DIMENSIONS)))
+
+    @F.arrow_udf("long")
+    def topic(documents: pa.Array) -> pa.Array:
+        found = [term_vector(np.frombuffer(d.as_py(), np.uint16), rarity.value) for d in documents]
+        topics = tree.value.topics(np.array([v for v, _ in found]).reshape(-1, DIMENSIONS))
+        return pa.array([t << 16 | term for t, (_, term) in zip(topics.tolist(), found)], pa.int64())
+
+    keyed = encoded.withColumn("_topic", topic("ids")).withColumn("_place", F.xxhash64(id_col, "ids"))
+    return keyed.repartitionByRange("_topic", "_place").sortWithinPartitions("_topic", "_place").drop("_topic", "_place")
+
+
 class Shard:
     """An inverted index of some documents, each an array of token ids."""
 
@@ -193,7 +223,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                           [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    return encoded.mapInArrow(pack, f"`{id_col}` {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    return sorted_by_topic(encoded, id_col, corpus).mapInArrow(pack, f"`{id_col}` {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -54,6 +54,17 @@ def test_related_documents_share_a_window(spark, library):
     assert sum(len(topics) > 1 for topics in windows.values()) <= 1
 
 
+def test_related_documents_meet_from_all_partitions(spark, library, monkeypatch):
+    monkeypatch.setattr("fieldbook.llm.packing.SHARD_TOKENS", 8000)
+    topics = ["granite basalt quartz feldspar", "violin cello sonata quartet", "tomato onion garlic basil", "anchor harbour vessel sailor",
+              "planet comet orbit galaxy", "judge verdict court appeal", "goalkeeper striker penalty referee", "enzyme protein membrane nucleus"]
+    docs = spark.createDataFrame([(i, f"{topics[i % 8]} " * 50) for i in range(320)], "doc_id long, text string").repartition(16)
+    windows = {}
+    for p in pack_documents(docs).collect():
+        windows.setdefault(p.sequence_id, set()).add(p.doc_id % 8)
+    assert sum(len(found) > 1 for found in windows.values()) <= 12 < len(windows) / 2
+
+
 def test_nothing_to_pack(documents):
     assert pack_documents(documents((1, "a")).limit(0)).count() == 0
 
