@@ -37,8 +37,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack all documents into training sequences."""
-    return packing.with_checksums(packing.pack_documents(docs))
+    """Pack all documents into training sequences: every piece with its token ids, and their CRC-32."""
+    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from fieldbook.llm.bpe import default_vocabulary
 
 
 def test_stages_follow_each_other(documents, tmp_path):
@@ -15,4 +21,8 @@ def test_stages_follow_each_other(documents, tmp_path):
         kept = stage(docs.sparkSession, kept, str(tmp_path))
         assert kept.columns == docs.columns
     assert {r.doc_id: r.text for r in kept.collect()} == {2: body + "one", 4: "write to [EMAIL] about the other thing entirely"}
-    assert {r.doc_id for r in corpus_pipeline.run(docs.sparkSession, str(tmp_path)).collect()} == {2, 4}
+    ids, library = {}, Tokenizer.from_file(default_vocabulary())
+    for piece in sorted(corpus_pipeline.run(docs.sparkSession, str(tmp_path)).collect(), key=lambda r: (r.doc_id, r.start)):
+        ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
+    assert ids == {r.doc_id: [*library.encode(r.text, add_special_tokens=False).ids, 1] for r in kept.collect()}
