@@ -1,9 +1,10 @@
 """Licences named in documents: passages compared with templates by the Dice coefficient over word bigrams.
 
-Passages are a text's lines and its paragraphs, in lower case and without punctuation. Two passages of a and b
-bigrams can reach a coefficient t only if a lies between b * t / (2 - t) and b * (2 - t) / t, so most templates
-are ruled out for a passage by its length, before any bigram is compared. Only bigrams that a remaining template
-has are shuffled. All steps are column expressions.
+Passages are a text's lines and its paragraphs, in lower case and without punctuation. A template is compared with
+the whole passage and with each stretch of its own length that starts at one of its bigrams, so a notice is also
+found in the middle of a line. A whole passage of a bigrams can reach a coefficient t with a template of b only if a
+lies between b * t / (2 - t) and b * (2 - t) / t. Only bigrams that a template has are shuffled. All steps are column
+expressions.
 """
 
 from __future__ import annotations
@@ -44,25 +45,43 @@ def template_bigrams(spark: SparkSession, templates: list[tuple[str, str]], leas
     )
 
 
+def common_bigrams(hits: Column) -> Column:
+    """How many bigrams some hits share with their template; a repeated one counts as often as the template has it."""
+    kinds = F.array_distinct(F.transform(hits, lambda h: F.struct(h["bigram"].alias("bigram"), h["own_times"].alias("own_times"))))
+    return F.aggregate(kinds, F.lit(0).cast("long"), lambda n, kind: n + F.least(
+        kind["own_times"], F.size(F.filter(hits, lambda h: h["bigram"] == kind["bigram"])).cast("long")))
+
+
+def best_stretch(least: float) -> Column:
+    """The highest coefficient of a stretch with the template's length, 0 if none reaches ``least``."""
+    needed = F.ceil(F.col("own_size") * least).cast("int")
+    starts = F.filter("hits", lambda first, i: F.get("hits", i + needed - 1)["place"] < first["place"] + F.col("own_size"))
+    full = F.transform(starts, lambda first: F.filter("hits", lambda h: h["place"].between(first["place"], first["place"] + F.col("own_size") - 1)))
+    return F.coalesce(F.array_max(F.transform(full, common_bigrams)) / F.col("own_size"), F.lit(0.0))
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text", templates: list[tuple[str, str]] | None = None,
                   least: float = LEAST_DICE) -> DataFrame:
-    """The licences that each document names: its id, ``license``, ``dice`` of the best passage, ``passages`` that match.
+    """The licences that each document names: its id, ``license``, ``dice`` of the best match, ``passages`` that match.
 
+    A paragraph that only holds a notice counts as a passage if none of the document's lines matches.
     Documents without a licence have no row. Rows that repeat an id count as one document; null texts name nothing.
     The templates are sent to all executors, so they must be a list that fits in memory.
     """
     known = template_bigrams(docs.sparkSession, templates or LICENSE_TEMPLATES, least)
-    bounds = known.agg(F.min("smallest"), F.max("largest")).first()
     content = plain(F.col(text))
-    passages = F.array_distinct(F.concat(F.split(content, "\n"), F.split(content, r"\n ?\n")))
-    words = docs.select(F.col(id_col), F.posexplode(passages).alias("passage", "line")).select(id_col, "passage", words_of(F.col("line")).alias("words"))
-    sized = words.withColumn("size", F.size("words") - 1).where(F.col("size").between(*bounds))
-    pairs = sized.select(id_col, "passage", "size", F.explode(bigrams_of(F.col("words"))).alias("bigram"))
-    shared = pairs.join(F.broadcast(known), "bigram").where(F.col("size").between(F.col("smallest"), F.col("largest")))
-    counted = shared.groupBy(id_col, "passage", "template", "license", "size", "own_size", "bigram", "own_times").agg(F.count("*").alias("times"))
-    scored = counted.groupBy(id_col, "passage", "template", "license", "size", "own_size").agg(F.sum(F.least("times", "own_times")).alias("common"))
-    scored = scored.withColumn("dice", 2 * F.col("common") / (F.col("size") + F.col("own_size"))).where(F.col("dice") >= least)
-    return scored.groupBy(id_col, "license").agg(F.max("dice").alias("dice"), F.count_distinct("passage").alias("passages"))
+    lines = F.array_distinct(F.split(content, "\n"))
+    passages = F.array_distinct(F.concat(lines, F.split(content, r"\n ?\n")))
+    words = docs.select(F.col(id_col), F.size(lines).alias("lines"), F.posexplode(passages).alias("passage", "line"))
+    words = words.select(id_col, "passage", (F.col("passage") < F.col("lines")).alias("is_line"), words_of(F.col("line")).alias("words"))
+    pairs = words.select(id_col, "passage", "is_line", (F.size("words") - 1).alias("size"), F.posexplode(bigrams_of(F.col("words"))).alias("place", "bigram"))
+    shared = pairs.join(F.broadcast(known), "bigram").where(F.col("size") >= F.col("smallest"))
+    hits = shared.groupBy(id_col, "passage", "is_line", "template", "license", "size", "own_size", "smallest", "largest").agg(
+        F.array_sort(F.collect_set(F.struct("place", "bigram", "own_times"))).alias("hits")).where(F.size("hits") >= F.col("smallest"))
+    whole = F.when(F.col("size") <= F.col("largest"), 2 * common_bigrams(F.col("hits")) / (F.col("size") + F.col("own_size"))).otherwise(0.0)
+    scored = hits.withColumn("whole", whole).withColumn("dice", F.greatest("whole", best_stretch(least))).where(F.col("dice") >= least)
+    own = F.count_distinct(F.when(F.col("is_line") | (F.col("whole") >= least), F.col("passage")))
+    return scored.groupBy(id_col, "license").agg(F.max("dice").alias("dice"), F.greatest(own, F.lit(1)).alias("passages"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,15 @@ def test_licences_match_by_shared_bigrams(documents):
     assert got[2, "MIT"] == 1 and 0.8 <= got[1, "ISC"] < 1
 
 
+def test_licences_are_found_inside_lines(documents):
+    prose = "the weather on the coast was fair and the harbour of the town lay open to the sea " * 20
+    docs = documents((1, "Copyright 2024 Example Corp. All rights reserved."), (2, "This project is licensed under the MIT License."),
+                     (3, f"{prose} and this work is licensed under the GNU General Public License, version 3, as {prose}"),
+                     (4, f"{prose}\nit is released under\nthe MIT License as {prose}"), (5, prose), (6, "all the rights were reserved"))
+    got = {(r.doc_id, r.license): (r.dice, r.passages) for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {(1, "all-rights-reserved"): (1, 1), (2, "MIT"): (1, 1), (3, "GPL-3.0"): (1, 1), (4, "MIT"): (1, 1)}
+
+
 def test_languages_are_told_apart(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     found = language_id.predict(docs.withColumn("held_out", language_id.is_held_out()), language_id.fit(docs))
