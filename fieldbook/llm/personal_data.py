@@ -31,8 +31,16 @@ FOUR_NUMBERS = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 NUMBER = re.compile(r"[0-9]+")
 DIGIT_CHAIN = re.compile(r"[0-9]([ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r" ?(?:number|no\.?|nr\.?|#|:|=) ?:? ?([0-9](?:[ -]?[0-9]){5,33})(?![0-9])")
-IBAN = re.compile(r"(?: ?: ?| )([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"(?: ?(?:(?i:number|no\.?|nr\.?)|#|:|=) ?:? ?| )([0-9](?:[ -]?[0-9]){5,33})(?![0-9])")
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+# An IBAN ends at its country's length; one of a country that isn't listed ends with its last group.
+IBAN = re.compile(r"(?: ?: ?| )((?:%s|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))(?![A-Za-z0-9])" % "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])" for length, countries in IBAN_LENGTHS.items()))
 LOGIN = re.compile(r"([A-Za-z0-9._%+-]+)(?::[^\s/@]*)?@[A-Za-z0-9-]")
 
 

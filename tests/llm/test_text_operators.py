@@ -39,6 +39,16 @@ def test_personal_data_is_masked(documents):
     assert len(personal_data.personal_spans("1" * 200_000 + "@" * 1000)) == 0
 
 
+@pytest.mark.parametrize("text, number", [
+    ("Account Number: 12345678", "12345678"), ("Account No. 12345678", "12345678"), ("ACCOUNT NO: 12345678", "12345678"),
+    ("account 12345678", "12345678"), ("account number 1234-5678.", "1234-5678"), ("accountant 12345678", None), ("account 12345", None),
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC: COBADEFF", "DE89 3704 0044 0532 0130 00"), ("IBAN: GB82WEST12345698765432 AND MORE", "GB82WEST12345698765432"),
+    ("IBAN DE89 3704 0044 0532 0130 01 BIC", None)])
+def test_accounts_are_found_as_people_write_them(text, number):
+    # Made-up account numbers, and the IBANs that documentation uses as examples.
+    assert [text[a:b] for kind, a, b in personal_data.personal_spans(text) if kind == "account"] == ([number] if number else [])
+
+
 def test_licences_match_by_shared_bigrams(documents):
     text = "Some prose.\n\nPermission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted,\nprovided that " \
            "the above copyright notice and this permission notice appear in all copies.\n\nMore"
