@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm.common import join_groups
+from fieldbook.llm.common import join_groups, written
 from fieldbook.sources.tables import read_table
 
 FIRST_BYTES = 256
@@ -33,20 +33,22 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     """Add ``keep_id``, ``group_size`` and ``kept`` to each row, and drop its text.
 
     Texts are equal when their bytes are; a null text equals an empty one. The largest id of a group stays.
-    Rows with one id are one document: they are kept or dropped together. Null ids are smaller than all
+    Exactly one row of a group is kept, also when several have its largest id. Null ids are smaller than all
     others. Columns named like the three results are replaced; all other columns pass through.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     length, first = F.octet_length(content), F.xxhash64(F.octet_length(content), F.substring(content.cast("binary"), 1, FIRST_BYTES))
     rows = _mark_repeated(_mark_repeated(docs.withColumn("_open", F.lit(True)), length.cast("long")), first)
     rows = rows.withColumn("_full", F.when(F.col("_open"), F.sha2(content.cast("binary"), 256))).drop(text, "_open", "keep_id", "group_size", "kept")
-    groups = rows.where("_full is not null").groupBy("_full").agg(F.max(id_col).alias("keep_id"), F.count("*").alias("_size"))
+    rows = written(rows.withColumn("_place", F.monotonically_increasing_id()), "text-hashes")  # places must not change between reads
+    last = F.max(F.struct(F.col(id_col).alias("id"), "_place"))
+    groups = rows.where("_full is not null").groupBy("_full").agg(last.alias("_last"), F.count("*").alias("_size"))
     found = join_groups(rows, groups.where("_size > 1"), "_full")
     return (
-        found.withColumn("keep_id", F.when(F.col("_size").isNull(), F.col(id_col)).otherwise(F.col("keep_id")))
+        found.withColumn("keep_id", F.when(F.col("_size").isNull(), F.col(id_col)).otherwise(F.col("_last.id")))
         .withColumn("group_size", F.coalesce("_size", F.lit(1).cast("long")))
-        .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id")))
-        .drop("_full", "_size")
+        .withColumn("kept", F.col("_size").isNull() | (F.col("_place") == F.col("_last._place")))
+        .drop("_full", "_size", "_last", "_place")
     )
 
 
@@ -58,6 +60,7 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = find_copies(docs.select(id_col, text), id_col, text).where("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """The rows that stay, one for each text, with all their columns."""
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    dropped = find_copies(rows.select("_row", id_col, text), id_col, text).where("not kept").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)

@@ -127,6 +127,8 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest id of each component, with all its columns; documents without an id stay."""
-    dropped = near_duplicates(docs, id_col, text).where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """One row of each component, with all its columns: the first that has the smallest id. Rows without an id stay."""
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    keyed = rows.select(F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), "_row")).alias("_key"), F.col(text).alias("text"))
+    dropped = near_duplicates(keyed, "_key", "text").where("_key != component_id").select("_key._row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)

@@ -22,6 +22,14 @@ def test_equal_texts_form_groups(documents):
     assert drop_copies(docs.where("doc_id is not null")).count() == 6
 
 
+def test_one_row_of_equal_texts_stays_whatever_its_id(documents):
+    docs = documents((1, "loaded twice"), (1, "loaded twice"), (2, "a copy"), (3, "a copy"), (2, "only here"))
+    assert sorted(r.kept for r in find_copies(docs).collect()) == [False, False, True, True, True]
+    assert {(r.doc_id, r.text) for r in drop_copies(docs).collect()} == {(1, "loaded twice"), (3, "a copy"), (2, "only here")}
+    assert {(r.doc_id, r.text) for r in drop_near_copies(docs).collect()} == {(1, "loaded twice"), (2, "a copy"), (2, "only here")}
+    assert drop_copies(docs).count() == drop_near_copies(docs).count() == 3
+
+
 def test_too_many_repeated_keys_only_mean_more_hashing(documents, monkeypatch):
     monkeypatch.setattr("fieldbook.llm.exact_dedup.SENT_KEYS", 0)
     got = find_copies(documents((1, "aa"), (2, "ab"), (3, "aa"))).collect()
