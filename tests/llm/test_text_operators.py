@@ -94,6 +94,20 @@ def test_pages_are_read_where_their_host_writes(spark):
     assert (got[5], got[6], got[7]) == ("Short.", "", "")
 
 
+STORY = "<p>" + "Running text of the story. " * 20 + "</p>"
+
+
+def blocks(html):
+    return [b[:12] for b in html_text.main_text(html, [html_text.best_path(html)]).split("\n\n")]
+
+
+def test_attributes_of_any_length_are_markup():
+    data = "x" * 100_000
+    assert blocks(f"<article>{STORY}<img src=\"data:{data}\"><div data-a='{data}>'><p>More.</p></div><p>End.</p></article>") == ["Running text", "More.", "End."]
+    assert blocks(f'<article>{STORY}<p title="open>Kept.</p></article>')[-1] == "Kept."
+    html_text.Page('<a b="' * 100_000)
+
+
 def test_search_recalls_the_true_neighbours(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(6000, 16))
