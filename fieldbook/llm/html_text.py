@@ -37,6 +37,8 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 WINNERS = 3
 # The best container is the innermost one with this share of a page's running text.
 MOST = 0.7
+# Text in an element that is named like surroundings counts this much less than text outside it.
+DOUBT = 4
 
 
 class Page:
@@ -46,6 +48,7 @@ class Page:
         self.tags, self.parents, self.paths = ["body"], [-1], ["body"]
         self.blocks: list[tuple[int, str, int]] = []
         self.text, self.linked, self.in_link = [], 0, False
+        self.doubtful: set[int] = set()
         stack, left_out, done = [0], 0, 0
         for token in TOKEN.finditer(html):
             self._add(html[done:token.start()], left_out)
@@ -70,10 +73,13 @@ class Page:
                     left_out = 0
                 stack.pop()
             self._open(tag, token[4], stack)
-            if not left_out and self._surrounds(tag, token[4], stack):
+            if not left_out and self._is_left_out(tag, stack):
                 left_out = len(stack) - 1
+            elif self._named_like_surroundings(tag, token[4], stack):
+                self.doubtful.add(stack[-1])
         self._add(html[done:], left_out)
         self._end_block(stack[-1])
+        self._drop_surroundings()
 
     def _open(self, tag: str, attributes: str, stack: list[int]) -> None:
         classes = CLASS.search(attributes) if attributes else None
@@ -83,14 +89,34 @@ class Page:
         self.paths.append("/".join([self.paths[stack[-1]], ".".join([tag, *names])]))
         stack.append(len(self.tags) - 1)
 
-    def _surrounds(self, tag: str, attributes: str, stack: list[int]) -> bool:
-        if tag in LEFT_OUT:
-            return True
-        inside = any(self.tags[i] in ("article", "main") for i in stack[:-1])
-        if tag == "header" or tag in ("article", "main") and not inside:
-            return tag == "header" and not inside
+    def _in_article(self, stack: list[int]) -> bool:
+        return any(self.tags[i] in ("article", "main") for i in stack[:-1])
+
+    def _is_left_out(self, tag: str, stack: list[int]) -> bool:
+        return tag in LEFT_OUT or tag == "header" and not self._in_article(stack)
+
+    def _named_like_surroundings(self, tag: str, attributes: str, stack: list[int]) -> bool:
+        if tag == "header":
+            return False
         words = {w.lower() for m in NAMES.finditer(attributes) for w in WORD.findall("".join(filter(None, m.groups())))}
-        return bool(words & SURROUNDINGS) or "header" in words and not inside
+        return bool(words & SURROUNDINGS) or "header" in words and not self._in_article(stack)
+
+    def _drop_surroundings(self) -> None:
+        """Drop blocks in elements named like surroundings, unless these hold the page's article or nearly all its text."""
+        if not self.doubtful:
+            return
+        scores = self.scores()
+        articles = [e for e, tag in enumerate(self.tags) if tag in ("article", "main") and scores[e]]
+        plain = [e for e in articles if e not in self.doubtful] or articles
+        holders, element = set(), max(plain, key=scores.__getitem__, default=0)
+        while element > 0:
+            holders.add(element)
+            element = self.parents[element]
+        dropped = [False] * len(self.tags)
+        for e in range(1, len(self.tags)):
+            around = e in self.doubtful and e not in holders and scores[e] <= DOUBT * (scores[0] - scores[e])
+            dropped[e] = around or dropped[self.parents[e]]
+        self.blocks = [block for block in self.blocks if not dropped[block[0]]]
 
     def _add(self, text: str, left_out: int) -> None:
         if text and not left_out:

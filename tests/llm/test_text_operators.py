@@ -101,6 +101,14 @@ def blocks(html):
     return [b[:12] for b in html_text.main_text(html, [html_text.best_path(html)]).split("\n\n")]
 
 
+@pytest.mark.parametrize("wrapper", ["content-sidebar-wrap", "page has-sidebar"])
+def test_wrappers_named_like_surroundings_are_read(wrapper):
+    aside = "<div class=sidebar><p>Other things to read.</p></div>"
+    assert blocks(f'<div class="{wrapper}"><article>{STORY}</article>{aside}</div>') == ["Running text"]
+    assert blocks(f'<div class="{wrapper}"><div class=entry>{STORY}</div>{aside}</div>') == ["Running text"]
+    assert blocks(f"<div class=entry>{STORY}</div><div class=comments>{STORY * 2}</div>") == ["Running text"]
+
+
 def test_attributes_of_any_length_are_markup():
     data = "x" * 100_000
     assert blocks(f"<article>{STORY}<img src=\"data:{data}\"><div data-a='{data}>'><p>More.</p></div><p>End.</p></article>") == ["Running text", "More.", "End."]
