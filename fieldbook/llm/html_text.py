@@ -140,7 +140,7 @@ class Page:
         return scores
 
     def best(self) -> int:
-        """The innermost container with most of the text that isn't a single block, or the article around it."""
+        """The article, or the container with most of the text and with the headings and text beside it."""
         scores = self.scores()
         holders = {self.parents[e] if self.tags[e] in ("p", "li") or re.fullmatch("h[1-6]", self.tags[e]) else e for e, _, _ in self.blocks}
         inner = {0}
@@ -154,12 +154,19 @@ class Page:
             if self.tags[around] in ("article", "main"):
                 return around
             around = self.parents[around]
+        beside = {self.parents[e] if self.tags[e] == "p" or re.fullmatch("h[1-6]", self.tags[e]) else e for e, _, score in self.blocks if score}
+        around = best
+        while around > 0:
+            around = self.parents[around]
+            best = around if around in beside else best
         return best
 
-    def text_in(self, container: int) -> str:
+    def text_in(self, containers: list[int]) -> str:
         inside = [False] * len(self.tags)
-        for element in range(container, len(self.tags)):
-            inside[element] = element == container or inside[self.parents[element]]
+        for element in containers:
+            inside[element] = True
+        for element in range(1, len(self.tags)):
+            inside[element] |= inside[self.parents[element]]
         return "\n\n".join(text for element, text, _ in self.blocks if inside[element])
 
 
@@ -169,14 +176,14 @@ def best_path(html: str) -> str:
 
 
 def main_text(html: str, paths: list[str]) -> str:
-    """The text at the first of the paths that holds any in this page, in its fullest container."""
+    """The text at the first of the paths that holds any in this page, in all its containers."""
     page = Page(html)
     scores = page.scores()
     for path in paths:
         found = [e for e, p in enumerate(page.paths) if p == path and scores[e]]
         if found:
-            return page.text_in(max(found, key=scores.__getitem__))
-    return page.text_in(page.best())
+            return page.text_in(found)
+    return page.text_in([page.best()])
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", into: str = "text") -> DataFrame:

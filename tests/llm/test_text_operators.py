@@ -109,6 +109,12 @@ def test_wrappers_named_like_surroundings_are_read(wrapper):
     assert blocks(f"<div class=entry>{STORY}</div><div class=comments>{STORY * 2}</div>") == ["Running text"]
 
 
+def test_headings_and_text_beside_the_story_belong_to_it():
+    assert blocks(f"<div class=post><h1>Title</h1><p>Lead.</p><div class=entry>{STORY}{STORY}</div></div>") == ["Title", "Lead.", "Running text", "Running text"]
+    html = f"<div class=part><p>Short part.</p></div><div class=part>{STORY}</div>"
+    assert html_text.main_text(html, ["body/div.part"]).startswith("Short part.\n\nRunning")
+
+
 def test_attributes_of_any_length_are_markup():
     data = "x" * 100_000
     assert blocks(f"<article>{STORY}<img src=\"data:{data}\"><div data-a='{data}>'><p>More.</p></div><p>End.</p></article>") == ["Running text", "More.", "End."]
