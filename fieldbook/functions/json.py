@@ -44,9 +44,13 @@ def quote_numbers(text) -> Column:
 
 
 def unquote_numbers(text) -> Column:
-    """Text read from a document with quoted numbers, as it stands in the original."""
+    """Text read from a document with quoted numbers, as it stands in the original.
+
+    Only marks around a whole number go: alone, or in quotes within a list or object. Others are the text's own.
+    """
     text = col_of(text)
-    return F.when(text.contains(NUMBER_MARK), F.regexp_replace(text, f'"?{NUMBER_MARK}"?', "")).otherwise(text)
+    marked = f"{NUMBER_MARK}(-?[0-9][0-9.eE+-]*+){NUMBER_MARK}"
+    return F.when(text.contains(NUMBER_MARK), F.regexp_replace(text, f'^{marked}$|"{marked}"', "$1$2")).otherwise(text)
 
 
 def shortest_number(v) -> Column:

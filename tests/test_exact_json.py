@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -90,3 +91,17 @@ def test_rejected_documents_are_written_whole(spark, sf0001, tmp_path):
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
     assert rejects.count() == checked.where("not doc_kept").count()
     assert rejects.where("payload is null").count() == 0
+
+
+def test_private_use_characters_and_long_integers_stay(spark, tmp_path):
+    """Icon fonts use U+E000, the character that marks numbers internally; the answers are made up for the test."""
+    texts = ['a \ue000"quoted"\ue000 b', '\ue000"\ue000', "\ue000 7 \ue000", "12345678901234567890"]
+    answers = [{"id": i, "label": "L", "value": t} for i, t in enumerate(texts, 1)]
+    answers += [{"id": 11, "value": {"a": [texts[0], 5]}}, {"id": 12, "value": 12345678901234567890}]
+    payload = json.dumps({"id": 1, "form_id": 9, "responses": answers}, ensure_ascii=False)
+    spark.createDataFrame([(1, 1, dt.datetime(2026, 1, 1), 200, payload)], SCHEMA).write.parquet(str(tmp_path / "submission_docs.parquet"))
+    for job in (ingest.flatten_responses_sniffed, ingest.serialize_values):
+        rows = {r.response_id: r.value_text for r in job(spark, str(tmp_path)).collect()}
+        assert [rows[i] for i in range(1, 5)] == texts
+        assert json.loads(rows[11]) == {"a": [texts[0], 5]}
+        assert rows[12] == "12345678901234567890"
