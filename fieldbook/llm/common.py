@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +38,30 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = new_output_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _starts(rows: pa.Table | pa.RecordBatch, keys: list[str]) -> list[int]:
+    values = list(zip(*(rows[key].to_pylist() for key in keys)))
+    return [i for i, value in enumerate(values) if not i or value != values[i - 1]] + [len(values)]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Tables of whole groups, from rows sorted by ``keys``, with the places where each group starts, and the end."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        start = _starts(batch, keys)[-2]
+        first, final = (tuple(batch[key][i].as_py() for key in keys) for i in (0, batch.num_rows - 1))
+        if held and (start or first != last):
+            whole = pa.Table.from_batches([*held, batch.slice(0, start)])
+            yield whole, _starts(whole, keys)
+            held = []
+        elif start:
+            yield pa.Table.from_batches([batch.slice(0, start)]), _starts(batch.slice(0, start), keys)
+        held.append(batch.slice(start))
+        last = final
+    if held:
+        whole = pa.Table.from_batches(held)
+        yield whole, _starts(whole, keys)
