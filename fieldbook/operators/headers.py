@@ -31,12 +31,13 @@ def _string_text(name):
     return F.when(k == "string", J.as_string(v))
 
 
-def project_submission_headers(docs: DataFrame) -> DataFrame:
+def project_submission_headers(docs: DataFrame, *more: F.Column) -> DataFrame:
     """Usable documents (with ``doc``) to the wide staged header row, one per (run, listed id).
 
     Ids are JSON integers or digit strings; text fields keep strings and give other JSON as
     text; times are ISO text read as UTC; ``revision`` is the document's truthiness of
     true, a non-zero number or a non-empty string; ``raw_json`` is the payload unchanged.
+    ``more`` are further columns over ``docs``.
     """
     m = J.with_members(docs, "doc", _HEADER_MEMBERS, "h_")
     rev, rk = _h("revision")
@@ -55,7 +56,7 @@ def project_submission_headers(docs: DataFrame) -> DataFrame:
         J.int_or_digits(*_h("department_id")).alias("department_id"),
         J.int_or_digits(*_h("user_id")).alias("user_id"),
         J.text_or_json(*_h("status")).alias("status"),
-        F.col("payload").alias("raw_json"))
+        F.col("payload").alias("raw_json"), *more)
 
 
 def normalize_event_times(docs: DataFrame) -> DataFrame:

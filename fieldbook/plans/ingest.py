@@ -104,6 +104,11 @@ def scan_submission_pages(spark: SparkSession, folder: str) -> DataFrame:
     return PG.scan_submission_pages(_t(spark, folder, "list_pages"))
 
 
+def paging_early_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """What ending after two pages without a match would save, and miss, per polling run and form."""
+    return PG.paging_early_stop(_t(spark, folder, "list_pages"))
+
+
 # --- documents ------------------------------------------------------------------------
 
 def scan_submission_details(spark: SparkSession, folder: str) -> DataFrame:

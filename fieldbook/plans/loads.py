@@ -20,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldbook.functions import json as J
 from fieldbook.functions.times import utc_literal
 from fieldbook.operators import control as K
 from fieldbook.operators import dedupe as D
@@ -72,7 +73,7 @@ class Load:
         return self.spark.read.parquet(self.path(name))
 
 
-def _now() -> dt.datetime:
+def now() -> dt.datetime:
     """The current time in UTC, without a zone as staging stores it."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -96,8 +97,10 @@ def _first_run(pages: DataFrame, forms: DataFrame | None) -> int:
     return int(run)
 
 
-def _run_pages(load: Load, run_id: int, forms: DataFrame) -> DataFrame:
+def _run_pages(load: Load, run_id: int, forms: DataFrame, early_stop: bool = False) -> DataFrame:
     pages = load.landed("list_pages").where(F.col("run_id") == run_id)
+    if early_stop:
+        pages = PG.pages_until_early_stop(pages)
     return pages.join(F.broadcast(forms.withColumnRenamed("form_id", "requested_form_id")),
                       "requested_form_id", "left_semi")
 
@@ -118,7 +121,7 @@ def _observed_upsert(load: Load, target: DataFrame, source: DataFrame, keys, set
 
 
 def _write_control(load: Load, control: DataFrame, process: str, status: str, message: str,
-                   watermark, run_time: dt.datetime, success: bool) -> None:
+                   watermark, run_time: dt.datetime, success: bool, name: str = "etl_control") -> None:
     """Write the control table with one process row changed (written last in a load)."""
     if _control_row(control, process) is None:
         control = K.insert_if_absent(control, control.sparkSession.createDataFrame(
@@ -133,14 +136,20 @@ def _write_control(load: Load, control: DataFrame, process: str, status: str, me
         F.when(p, F.lit(status)).otherwise(F.col("last_status")).alias("last_status"),
         F.when(p, F.lit((message or "")[:MESSAGE_LIMIT])).otherwise(F.col("last_message")).alias("last_message"),
         F.when(p, _stamp(run_time)).otherwise(F.col("updated_at_utc")).alias("updated_at_utc"))
-    load.write(out, "etl_control")
+    load.write(out, name)
+
+
+def _mark_running(load: Load, control: DataFrame, process: str, bound, run_time: dt.datetime) -> None:
+    """Write the control table as it stands during the run, as ``etl_control_running``. A run that was stopped leaves only this."""
+    _write_control(load, control, process, "RUNNING", f"Started incremental load from {bound:%Y-%m-%dT%H:%M:%SZ}", None, run_time, False,
+                   "etl_control_running")
 
 
 def _append_ledger(path: str, run: DataFrame, run_id: int | None, started: dt.datetime, error: str | None = None) -> None:
     """Append a run's row to the ledger; counters that a failed run lacks are null."""
     counters = [F.col(c) if c in run.columns else F.lit(None).cast("bigint").alias(c) for c in LOAD_COLUMNS[2:9]]
     run.select(F.lit(run_id).cast("bigint").alias("run_id"), "process_name", _stamp(started).alias("started_at_utc"),
-               _stamp(_now()).alias("ended_at_utc"), "status",
+               _stamp(now()).alias("ended_at_utc"), "status",
                F.lit(error and error[:LEDGER_ERROR_LIMIT]).cast("string").alias("error_message"),
                *counters).coalesce(1).write.mode("append").parquet(path)
 
@@ -153,7 +162,7 @@ def _greatest(old, new):
 def sniffed_load(spark: SparkSession, folder: str, process: str, area: str | None, run_id: int | None = None,
                  date_order: str = "intake", limits: dict | None = None, staged_dir: str | None = None,
                  out_dir: str | None = None, load_time: dt.datetime | None = None, ledger_dir: str | None = None,
-                 overlap: dt.timedelta = K.OVERLAP) -> DataFrame:
+                 overlap: dt.timedelta = K.OVERLAP, early_stop: bool = False) -> DataFrame:
     """The intake-style load of one run (also the shift-report load with its own profile).
 
     Items: the run's status-200 pages of the process's active forms (intake envelope rule),
@@ -163,21 +172,23 @@ def sniffed_load(spark: SparkSession, folder: str, process: str, area: str | Non
     ``stg_response``; answers removed upstream stay. Then a ledger row and the control row.
 
     ``ledger_dir`` is a ledger that runs share: each appends its row, failed runs with their error
-    (cut to 4,000 characters). By default a run has its own ledger under ``out_dir``.
+    (cut to 4,000 characters). By default a run has its own ledger under ``out_dir``. While it runs, the process is marked
+    RUNNING. With ``early_stop`` only the pages before two without a match count.
     """
     load = Load(spark, folder, staged_dir, out_dir, "intake_load")
-    load_time = load_time or _now()
+    load_time = load_time or now()
     control = load.staged("etl_control")
     row = _control_row(control, process)
     old_wm = row["last_created_after_utc"] if row else None
+    bound = (old_wm - overlap) if old_wm is not None else K.DEFAULT_START
+    _mark_running(load, control, process, bound, load_time)
     try:
         registry = load.landed("form_registry")
         forms = K.require_forms(K.active_forms(registry, etl_process_name=process), process)
         if run_id is None:
             area_forms = registry.where(F.col("process_area") == area).select("form_id").distinct()
             run_id = _first_run(load.landed("list_pages"), area_forms if area else None)
-        bound = (old_wm - overlap) if old_wm is not None else K.DEFAULT_START
-        items = K.with_created_utc(K.exact_form_filter(PG.unwrap_envelopes(_run_pages(load, run_id, forms), "intake")))
+        items = K.with_created_utc(K.exact_form_filter(PG.unwrap_envelopes(_run_pages(load, run_id, forms, early_stop), "intake")))
         items = items.where(F.col("created_at_utc") >= F.lit(bound).cast("timestamp_ntz"))
         stats = items.agg(F.count(F.lit(1)).alias("fetched"), F.count_distinct("submission_id").alias("distinct"),
                           F.max("created_at_utc").alias("latest")).first()
@@ -212,20 +223,19 @@ def sniffed_load(spark: SparkSession, folder: str, process: str, area: str | Non
             "process_name string, status string, submissions_fetched bigint, submissions_after_filter bigint, "
             "submissions_inserted bigint, submissions_updated bigint, responses_fetched bigint, "
             "responses_inserted bigint, responses_updated bigint, new_watermark timestamp_ntz")
-        _append_ledger(ledger_dir or load.path("run_ledger"), result, run_id, load_time)
-        if stats["latest"] is not None:
-            _write_control(load, control, process, "SUCCESS",
-                           f"Loaded submissions={stats['distinct']}, responses={fetched_responses}", new_wm,
-                           load_time, True)
-        else:
-            _write_control(load, control, process, "SUCCESS", "Completed successfully; watermark unchanged",
-                           None, load_time, False)
-        return result
     except Exception as exc:
         failed = spark.createDataFrame([(process, "FAILED")], "process_name string, status string")
         _append_ledger(ledger_dir or load.path("run_ledger"), failed, run_id, load_time, str(exc))
         _write_control(load, control, process, "FAILED", str(exc), None, load_time, False)
         raise
+    # Outside the handler above: a run whose last writes fail is not recorded as failed beside its success.
+    _append_ledger(ledger_dir or load.path("run_ledger"), result, run_id, load_time)
+    if stats["latest"] is not None:
+        _write_control(load, control, process, "SUCCESS",
+                       f"Loaded submissions={stats['distinct']}, responses={fetched_responses}", new_wm, load_time, True)
+    else:
+        _write_control(load, control, process, "SUCCESS", "Completed successfully; watermark unchanged", None, load_time, False)
+    return result
 
 
 def intake_incremental_load(spark: SparkSession, folder: str, run_id: int | None = None, **kw) -> DataFrame:
@@ -241,7 +251,7 @@ def shift_report_incremental_load(spark: SparkSession, folder: str, run_id: int
 
 def drum_fill_incremental_load(spark: SparkSession, folder: str, run_id: int | None = None,
                                staged_dir: str | None = None, out_dir: str | None = None,
-                               load_time: dt.datetime | None = None) -> DataFrame:
+                               load_time: dt.datetime | None = None, early_stop: bool = False) -> DataFrame:
     """Load one polling run of the drum-fill forms with declared typing.
 
     Each listed id loads whole or not at all: its latest usable document of the run must pass
@@ -250,17 +260,18 @@ def drum_fill_incremental_load(spark: SparkSession, folder: str, run_id: int | N
     """
     process, area = "drum_fill_etl.py", "DrumFill"
     load = Load(spark, folder, staged_dir, out_dir, "drum_load")
-    load_time = load_time or _now()
+    load_time = load_time or now()
     control = load.staged("etl_control")
     row = _control_row(control, process)
     old_wm = row["last_created_after_utc"] if row else None
+    _mark_running(load, control, process, old_wm - K.OVERLAP if old_wm is not None else K.DEFAULT_START, load_time)
     try:
         registry = load.landed("form_registry")
         forms = K.require_forms(K.active_forms(registry, area, process), process)
         if run_id is None:
             area_forms = registry.where(F.col("process_area") == area).select("form_id").distinct()
             run_id = _first_run(load.landed("list_pages"), area_forms)
-        items = K.exact_form_filter(PG.unwrap_envelopes(_run_pages(load, run_id, forms), "drum"))
+        items = K.exact_form_filter(PG.unwrap_envelopes(_run_pages(load, run_id, forms, early_stop), "drum"))
         listed = items.where(F.col("submission_id").isNotNull()).select("submission_id").distinct()
         docs = H.quarantine_checks(_run_docs(load, run_id).join(listed, "submission_id", "left_semi"))
         # The run's checked documents are written once (rejects included, with their reason);
@@ -301,11 +312,11 @@ def drum_fill_incremental_load(spark: SparkSession, folder: str, run_id: int | N
 
 
 def _legacy_headers(docs: DataFrame) -> DataFrame:
-    """Legacy header rows: an absent status becomes ``completed``, revision false."""
-    heads = H.project_submission_headers(docs)
+    """Legacy header rows: an absent status becomes ``completed`` (a null one stays null), revision false."""
+    heads = H.project_submission_headers(docs, J.field("doc", "status").isNull().alias("no_status"))
     return heads.select(F.col("doc_id").alias("submission_id"), "form_id", "submission_number", "submission_name",
                         "created_at_utc", F.coalesce("revision", F.lit(False)).alias("revision"),
-                        F.coalesce("status", F.lit("completed")).alias("status"), "run_id", "fetched_at_utc")
+                        F.when(F.col("no_status"), "completed").otherwise(F.col("status")).alias("status"), "run_id", "fetched_at_utc")
 
 
 def _legacy_upsert(load: Load, kept_ids: DataFrame, run_id: int, responses: str, load_time) -> DataFrame:
@@ -351,7 +362,7 @@ def legacy_global_watermark_load(spark: SparkSession, folder: str, run_id: int |
     """Legacy load: one bound for all forms (latest staged creation minus a day), items of
     the run deduplicated (last listing wins), then kept when created strictly after it."""
     load = Load(spark, folder, staged_dir, out_dir, "legacy_load")
-    load_time = load_time or _now()
+    load_time = load_time or now()
     if run_id is None:
         run_id = _first_run(load.landed("list_pages"), None)
     bound = K.global_watermark(load.staged("stg_submission")).first()[0]
@@ -370,7 +381,7 @@ def per_form_watermark_load(spark: SparkSession, folder: str, run_id: int | None
     the form has no staged rows); the time filter runs before the dedupe; sniffed typing with
     day-first dates and no 12-hour times."""
     load = Load(spark, folder, staged_dir, out_dir, "per_form_load")
-    load_time = load_time or _now()
+    load_time = load_time or now()
     if run_id is None:
         run_id = _first_run(load.landed("list_pages"), None)
     pages = load.landed("list_pages").where(F.col("run_id") == run_id)
@@ -398,7 +409,7 @@ def backfill_window_load(spark: SparkSession, folder: str, run_id: int | None =
     """Backfill over a fixed creation window (both ends included), picking up edits that
     creation-time polling misses; the process watermark is not touched."""
     load = Load(spark, folder, staged_dir, out_dir, "backfill_load")
-    load_time = load_time or _now()
+    load_time = load_time or now()
     if run_id is None:
         run_id = int(load.landed("list_pages").agg(F.max("run_id")).first()[0])
     items = K.backfill_window(K.exact_form_filter(PG.unwrap_envelopes(
@@ -446,7 +457,7 @@ def advance_watermarks(spark: SparkSession, folder: str, out_dir: str | None = N
 
     ``failures`` names the processes whose run failed, with the error: they keep their watermark
     and their last success, and store FAILED with the message cut to its limit."""
-    run_time = run_time or _now()
+    run_time = run_time or now()
     control = read_table(spark, folder, "etl_control")
     registry = read_table(spark, folder, "form_registry")
     windows = K.resolve_load_windows(control)

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from fieldbook.functions import json as J
 
 PAGE_SIZE = 100
+# With early stop, a reader that has found its form ends after so many pages in a row without it.
+EARLY_STOP_MISSES = 2
 PROFILES = ("intake", "drum", "legacy")
 
 
@@ -83,65 +85,86 @@ def unwrap_envelopes(list_pages: DataFrame, profile: str = "intake") -> DataFram
 def page_item_stats(list_pages: DataFrame, profile: str = "intake") -> DataFrame:
     """Per status-200 page: items returned, items kept for the requested form, sorted form ids
     and the envelope's ``total``, ``page`` and ``per_page`` when they are JSON integers."""
-    pages = ok_pages(list_pages)
     v = J.parse(F.col("body"))
-    arr = envelope_items("body", profile)
-    items_kept = F.aggregate(
-        F.coalesce(arr, F.array().cast("array<variant>")), F.lit(0),
-        lambda acc, x: acc + F.when((J.kind(x) == "object") &
-                                    (J.json_int(J.field(x, "form_id")) == F.col("requested_form_id")), 1).otherwise(0))
-    form_ids = F.array_sort(F.array_distinct(F.filter(
-        F.transform(F.coalesce(arr, F.array().cast("array<variant>")), lambda x: J.json_int(J.field(x, "form_id"))),
-        lambda x: x.isNotNull())))
+    form_of = F.transform(F.coalesce(envelope_items("body", profile), F.array().cast("array<variant>")),
+                          lambda x: F.when(J.kind(x) == "object", J.json_int(J.field(x, "form_id"))))
     is_object = F.col("body").rlike(r"^[ \t\r\n]*\{")
-    return pages.select("run_id", "requested_form_id", "page",
-                        F.coalesce(F.array_size(arr), F.lit(0)).cast("int").alias("items_returned"),
-                        items_kept.cast("int").alias("items_kept"),
-                        form_ids.alias("form_ids"),
-                        F.when(is_object, J.json_int(J.field(v, "total"))).alias("total"),
-                        F.when(is_object, J.json_int(J.field(v, "page"))).alias("env_page"),
-                        F.when(is_object, J.json_int(J.field(v, "per_page"))).alias("per_page"))
+    own = F.filter("forms", lambda f: f == F.col("requested_form_id"))
+    return (ok_pages(list_pages)
+            .select("run_id", "requested_form_id", "page", form_of.alias("forms"),
+                    *[F.when(is_object, J.json_int(J.field(v, name))).alias(column)
+                      for name, column in (("total", "total"), ("page", "env_page"), ("per_page", "per_page"))])
+            .select("run_id", "requested_form_id", "page", F.size("forms").alias("items_returned"), F.size(own).alias("items_kept"),
+                    F.array_sort(F.array_compact(F.array_distinct("forms"))).alias("form_ids"), "total", "env_page", "per_page"))
+
+
+def page_facts(list_pages: DataFrame, profile: str = "intake") -> DataFrame:
+    """One narrow row per landed (run, form, page), made in one scan: ``ok`` (it has a status-200 landing), ``n_items``,
+    and ``matches``, the items of exactly the requested form with their id and creation text."""
+    ok = F.coalesce(F.col("status_code") == 200, F.lit(False))
+    w = Window.partitionBy("run_id", "requested_form_id", "page").orderBy(
+        F.desc("ok"), F.desc("fetched_at_utc"), F.desc("body"))
+    latest = (list_pages.select("run_id", "requested_form_id", "page", "fetched_at_utc", ok.alias("ok"), F.when(ok, F.col("body")).alias("body"))
+              .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1))
+    items = F.transform(F.coalesce(envelope_items("body", profile), F.array().cast("array<variant>")), lambda x: F.struct(
+        J.json_int(J.field(x, "id")).alias("submission_id"), J.json_int(J.field(x, "form_id")).alias("form_id"),
+        F.when(J.kind(J.field(x, "created_at")) == "string", J.as_string(J.field(x, "created_at"))).alias("created_at")))
+    matches = F.filter("items", lambda x: x["form_id"] == F.col("requested_form_id"))
+    return (latest.select("run_id", "requested_form_id", "page", "ok", items.alias("items"))
+            .select("run_id", "requested_form_id", "page", "ok", F.size("items").alias("n_items"), matches.alias("matches")))
+
+
+def read_pages(facts: DataFrame, page_size: int = PAGE_SIZE, misses: int = EARLY_STOP_MISSES) -> DataFrame:
+    """The facts of each page with how a reader that goes from page 1 upwards takes it.
+
+    ``read``: the reader comes to the page and gets it. It ends at the first page number without a status-200 landing
+    (``http_error``, not read), without items (``empty_page``) or with fewer than ``page_size`` (``short_page``); ``ends`` gives
+    the reason on the page where it does. ``read_early``: the page is also read when the reader ends, after a first match, with the
+    page that is the last of ``misses`` in a row without one.
+
+    Page rows are narrow, so one task can order all pages of a run and form.
+    """
+    w = Window.partitionBy("run_id", "requested_form_id").orderBy("page")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    missing = ~F.col("ok") | (F.col("page") != F.row_number().over(w))
+    ends = (F.when(missing, "http_error").when(F.col("n_items") == 0, "empty_page").when(F.col("n_items") < page_size, "short_page"))
+    last_match = F.max(F.when(F.size("matches") > 0, F.col("page"))).over(w)
+    rows = (facts.where(F.col("page") >= 1).withColumn("ends", ends)
+            .withColumn("_over", F.coalesce(F.max(F.col("ends").isNotNull()).over(before), F.lit(False)))
+            .withColumn("_enough", F.col("page") - last_match >= misses))
+    read = ~F.col("_over") & ~F.coalesce(F.col("ends") == "http_error", F.lit(False))
+    return (rows.withColumn("read", read)
+            .withColumn("read_early", read & ~F.coalesce(F.max("_enough").over(before), F.lit(False)))
+            .withColumn("ends", F.when(~F.col("_over"), F.col("ends"))).drop("_over", "_enough"))
 
 
 def scan_submission_pages(list_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Which pages a paging reader consumes per (run, requested form), and why it stops.
+    """How many pages and items a paging reader consumes per (run, requested form), and why it stops.
 
-    Pages are read from 1 upward. The reader stops at the first page number with no status-200
-    row (``http_error``, not consumed; a page number never landed counts the same), with no
-    items (``empty_page``) or with fewer than ``page_size`` items (``short_page``); when the
-    pages run out first it is ``no_more_pages``.
-
-    Expressed with aggregates and one anti join instead of an ordered window, so a run that
-    lists millions of pages of one form is still spread over many tasks: the first missing
-    page number is the smallest ``p + 1`` (or 1) that never landed.
+    See :func:`read_pages`; when the pages run out first it is ``no_more_pages``.
     """
+    pages = read_pages(page_facts(list_pages).withColumn("matches", F.array().cast("array<int>")), page_size)
+    return pages.groupBy("run_id", "requested_form_id").agg(
+        F.count_if("read").cast("int").alias("pages_read"),
+        F.coalesce(F.sum(F.when(F.col("read"), F.col("n_items"))), F.lit(0)).cast("bigint").alias("items"),
+        F.coalesce(F.max("ends"), F.lit("no_more_pages")).alias("ended_by"))
+
+
+def paging_early_stop(list_pages: DataFrame, misses: int = EARLY_STOP_MISSES) -> DataFrame:
+    """Per (run, requested form): the pages read with early stop, those it saves against a full reading, and the
+    submissions it misses (matching items that no page read lists)."""
+    pages = read_pages(page_facts(list_pages), misses=misses)
     keys = ["run_id", "requested_form_id"]
-    arr = envelope_items("body", "intake")
-    landed = list_pages.where(F.col("page") >= 1).select(*keys, "page").distinct()
-    ok = ok_pages(list_pages).select(*keys, "page", F.coalesce(F.array_size(arr), F.lit(0)).alias("n"))
-    pages = landed.join(ok, keys + ["page"], "left")
-    bad = (F.when(F.col("n").isNull(), "http_error").when(F.col("n") == 0, "empty_page")
-           .when(F.col("n") < page_size, "short_page"))
-    first_bad = (pages.where(bad.isNotNull())
-                 .groupBy(*keys).agg(F.min(F.struct("page", bad.alias("reason"))).alias("b")))
-    nexts = landed.select(*keys, (F.col("page") + 1).alias("page"))
-    starts = landed.select(*keys).distinct().withColumn("page", F.lit(1))
-    first_gap = (nexts.unionByName(starts).join(landed, keys + ["page"], "left_anti")
-                 .groupBy(*keys).agg(F.min("page").alias("gap")))
-    last = landed.groupBy(*keys).agg(F.max("page").alias("last"))
-    stop = (last.join(first_bad, keys, "left").join(first_gap, keys, "left")
-            .withColumn("bad_page", F.col("b.page"))
-            .withColumn("stop", F.least(F.col("bad_page"), F.col("gap")))
-            .withColumn("ended_by",
-                        F.when(F.col("bad_page").isNotNull() & (F.col("bad_page") <= F.col("gap")), F.col("b.reason"))
-                        .when(F.col("gap") <= F.col("last"), "http_error")
-                        .otherwise("no_more_pages"))
-            .withColumn("pages_read", (F.when(F.col("ended_by") == "no_more_pages", F.col("last"))
-                                       .when(F.col("ended_by") == "http_error", F.col("stop") - 1)
-                                       .otherwise(F.col("stop"))).cast("int"))
-            .select(*keys, "pages_read", "ended_by"))
-    items = (pages.join(stop.select(*keys, "pages_read"), keys)
-             .where(F.col("page") <= F.col("pages_read"))
-             .groupBy(*keys).agg(F.sum(F.coalesce("n", F.lit(0))).cast("bigint").alias("items")))
-    return (stop.join(items, keys, "left")
-            .select(*keys, "pages_read", F.coalesce("items", F.lit(0).cast("bigint")).alias("items"), "ended_by"))
+    counts = pages.groupBy(*keys).agg(F.count_if("read_early").cast("int").alias("pages_read"),
+                                      F.count_if(F.col("read") & ~F.col("read_early")).cast("int").alias("pages_saved"))
+    missed = (pages.where("read").select(*keys, "read_early", F.explode("matches.submission_id").alias("id"))
+              .where("id is not null").groupBy(*keys, "id").agg(F.max("read_early").alias("found")).where("not found")
+              .groupBy(*keys).agg(F.count("*").alias("submissions_missed")))
+    return counts.join(missed, keys, "left").select(
+        *keys, "pages_read", "pages_saved", F.coalesce("submissions_missed", F.lit(0).cast("bigint")).alias("submissions_missed"))
+
+
+def pages_until_early_stop(list_pages: DataFrame) -> DataFrame:
+    """The landed pages that a reader with early stop gets."""
+    read = read_pages(page_facts(list_pages)).where("read_early").select("run_id", "requested_form_id", "page")
+    return list_pages.join(read, ["run_id", "requested_form_id", "page"], "left_semi")
