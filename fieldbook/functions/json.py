@@ -64,6 +64,15 @@ def shortest_number(v) -> Column:
     return F.coalesce(whole, plain, number.cast("string"))
 
 
+def canonical_list_or_object(c) -> Column:
+    """One spelling for all texts of the same JSON list or object: keys sorted, no white space, numbers by value. Null for
+    any other text."""
+    c = col_of(c)
+    text = F.to_json(F.when(c.rlike(r"^[ \t\r\n]*[\[{]"), F.try_parse_json(c)))
+    # Numbers with an exponent come out as doubles. Strings are matched whole, so what they hold stays.
+    return F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+")|(?<=[0-9])\.0(?![0-9E])', "$1")
+
+
 def is_object_text(c) -> Column:
     """True when the text parses as a JSON object."""
     c = col_of(c)

@@ -72,6 +72,17 @@ def _response_objects(doc):
     return F.filter(F.transform(arr, lambda e: J.as_object(e)), lambda e: e.isNotNull())
 
 
+def has_unusable_answer_id(doc) -> F.Column:
+    """True when some answer's id is neither a non-zero integer nor a string of digits."""
+
+    def unusable(answer):
+        value = J.field(answer, "id")
+        number = J.int_or_digits(value)
+        return number.isNull() | ((number == 0) & (J.kind(value) == "int"))
+
+    return F.exists(_response_objects(doc), unusable)
+
+
 def require_keys(docs: DataFrame) -> DataFrame:
     """Key check per usable document: kept when id and form id are present, with the number
     of answer objects that have an id and that lack one."""

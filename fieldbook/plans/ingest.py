@@ -20,6 +20,7 @@ from fieldbook.operators import flatten as FL
 from fieldbook.operators import headers as H
 from fieldbook.operators import merge as M
 from fieldbook.operators import profiling as PR
+from fieldbook.operators import revisions as R
 from fieldbook.session import new_output_dir
 from fieldbook.sources import documents as DOC
 from fieldbook.sources import exports as X
@@ -254,16 +255,9 @@ def child_replacement_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missed_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
-    heads = H.project_submission_headers(_docs(spark, folder)).where(
-        F.col("revision") & F.col("revised_at_utc").isNotNull() & F.col("doc_id").isNotNull())
-    best = D.latest_per_key(heads, ["doc_id"], [F.col("revised_at_utc").desc(), F.col("fetched_at_utc").desc(),
-                                                F.col("run_id").desc()])
-    staged = _t(spark, folder, "stg_submission").select(
-        "submission_id", F.col("revised_at_utc").alias("staged_revised_at"), "created_at_utc")
-    j = best.select(F.col("doc_id").alias("submission_id"), F.col("revised_at_utc").alias("doc_revised_at"),
-                    "run_id").join(staged, "submission_id", "inner")
-    return (j.where(F.col("staged_revised_at").isNull() | (F.col("staged_revised_at") < F.col("doc_revised_at")))
-            .select("submission_id", "staged_revised_at", "doc_revised_at", "run_id", "created_at_utc"))
+    found = R.missed_revisions(_t(spark, folder, "submission_docs"), _t(spark, folder, "stg_submission"))
+    return found.select("submission_id", "staged_revised_at", F.col("revised_at_utc").alias("doc_revised_at"), "run_id",
+                        F.col("staged_created_at").alias("created_at_utc"))
 
 
 def lost_submission_audit(spark: SparkSession, folder: str) -> DataFrame:
