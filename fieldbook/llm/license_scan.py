@@ -1,15 +1,21 @@
 """Licences named in documents: passages compared with templates by the Dice coefficient over word bigrams.
 
 Passages are a text's lines and its paragraphs, in lower case and without punctuation. A template is compared with
-the whole passage and with each stretch of its own length that starts at one of its bigrams, so a notice is also
-found in the middle of a line. A whole passage of a bigrams can reach a coefficient t with a template of b only if a
-lies between b * t / (2 - t) and b * (2 - t) / t. Only bigrams that a template has are shuffled. All steps are column
-expressions.
+the whole passage and with each stretch of its own length, so a notice is also found in the middle of a line. A whole
+passage of a bigrams can reach a coefficient t with a template of b only if a lies between b * t / (2 - t) and
+b * (2 - t) / t.
+
+Few documents hold a notice. Any match must share so many of a template's bigrams that some of them hold one of its
+telling words, so only texts with such a word are split at all, and only bigrams that a template has are shuffled. The
+best stretch is found by a running count over the places of shared bigrams. All steps are column expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldbook.llm.license_templates import LICENSE_TEMPLATES
@@ -28,9 +34,12 @@ def words_of(passage: Column) -> Column:
 
 
 def bigrams_of(words: Column) -> Column:
-    """Neighbouring words, repeats included; none for a single word."""
-    pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(F.slice(words, F.lit(1), pairs), F.slice(words, F.lit(2), pairs), lambda a, b: F.concat(a, F.lit(" "), b))
+    """Neighbouring words, repeats included; none for a single word. The words are bound, so that a text is split once."""
+    def join(w: Column) -> Column:
+        pairs = F.greatest(F.size(w) - 1, F.lit(0))
+        return F.zip_with(F.slice(w, F.lit(1), pairs), F.slice(w, F.lit(2), pairs), lambda a, b: F.concat(a, F.lit(" "), b))
+
+    return F.get(F.transform(F.array(words), join), F.lit(0))
 
 
 def template_bigrams(spark: SparkSession, templates: list[tuple[str, str]], least: float) -> DataFrame:
@@ -45,19 +54,30 @@ def template_bigrams(spark: SparkSession, templates: list[tuple[str, str]], leas
     )
 
 
-def common_bigrams(hits: Column) -> Column:
-    """How many bigrams some hits share with their template; a repeated one counts as often as the template has it."""
-    kinds = F.array_distinct(F.transform(hits, lambda h: F.struct(h["bigram"].alias("bigram"), h["own_times"].alias("own_times"))))
-    return F.aggregate(kinds, F.lit(0).cast("long"), lambda n, kind: n + F.least(
-        kind["own_times"], F.size(F.filter(hits, lambda h: h["bigram"] == kind["bigram"])).cast("long")))
+def telling_words(known: DataFrame, least: float) -> list[str]:
+    """Words of which every match with a template holds at least one: the longest, as long words are rarer."""
+    bigrams: dict = {}
+    for row in known.collect():  # the templates' own bigrams
+        needed = math.ceil(least * (row["smallest"] + row["own_size"]) / 2 - 1e-9)
+        bigrams.setdefault((row["template"], needed), []).extend([row["bigram"].split(" ")] * row["own_times"])
+    chosen: set[str] = set()
+    for (_, needed), pairs in sorted(bigrams.items()):
+        while len(left := [pair for pair in pairs if not chosen & set(pair)]) >= needed:
+            chosen.add(max((word for pair in left for word in pair), key=lambda w: (len(w), w)))
+    return sorted(chosen)
 
 
-def best_stretch(least: float) -> Column:
-    """The highest coefficient of a stretch with the template's length, 0 if none reaches ``least``."""
-    needed = F.ceil(F.col("own_size") * least).cast("int")
-    starts = F.filter("hits", lambda first, i: F.get("hits", i + needed - 1)["place"] < first["place"] + F.col("own_size"))
-    full = F.transform(starts, lambda first: F.filter("hits", lambda h: h["place"].between(first["place"], first["place"] + F.col("own_size") - 1)))
-    return F.coalesce(F.array_max(F.transform(full, common_bigrams)) / F.col("own_size"), F.lit(0.0))
+def best_stretch(hits: DataFrame, keys: list[str]) -> DataFrame:
+    """The most bigrams that a stretch of the template's length shares with it, for each passage and template.
+
+    A hit counts in the stretches that hold it but not so many earlier hits of its bigram that the template has no more of
+    it: their starts are an interval. The most intervals that overlap anywhere are the answer.
+    """
+    ends = F.array(F.struct(F.greatest("back", F.col("place") - F.col("own_size")).alias("at"), F.lit(1).alias("step")),
+                   F.struct(F.col("place").alias("at"), F.lit(-1).alias("step")))
+    events = hits.select(*keys, F.inline(ends))
+    running = events.withColumn("open", F.sum("step").over(Window.partitionBy(*keys).orderBy("at")))
+    return running.groupBy(*keys).agg(F.max("open").alias("stretch"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text", templates: list[tuple[str, str]] | None = None,
@@ -65,23 +85,35 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text", t
     """The licences that each document names: its id, ``license``, ``dice`` of the best match, ``passages`` that match.
 
     A paragraph that only holds a notice counts as a passage if none of the document's lines matches.
-    Documents without a licence have no row. Rows that repeat an id count as one document; null texts name nothing.
+    Documents without a licence have no row. Rows that repeat an id count as one document; null texts name nothing, and an
+    empty table gives an empty one. Other columns are ignored.
     The templates are sent to all executors, so they must be a list that fits in memory.
     """
     known = template_bigrams(docs.sparkSession, templates or LICENSE_TEMPLATES, least)
-    content = plain(F.col(text))
-    lines = F.array_distinct(F.split(content, "\n"))
-    passages = F.array_distinct(F.concat(lines, F.split(content, r"\n ?\n")))
-    words = docs.select(F.col(id_col), F.size(lines).alias("lines"), F.posexplode(passages).alias("passage", "line"))
-    words = words.select(id_col, "passage", (F.col("passage") < F.col("lines")).alias("is_line"), words_of(F.col("line")).alias("words"))
-    pairs = words.select(id_col, "passage", "is_line", (F.size("words") - 1).alias("size"), F.posexplode(bigrams_of(F.col("words"))).alias("place", "bigram"))
+    words = telling_words(known, least)
+    # An array of one text, so that it is put in lower case once and not for each word.
+    telling = F.exists(F.array(F.lower(F.col(text))), lambda t: reduce(Column.__or__, [t.contains(word) for word in words]))
+    texts = docs.where(telling).select(F.col(id_col).alias("_id"), F.monotonically_increasing_id().alias("_row"), plain(F.col(text)).alias("content"))
+    split = texts.select("_id", "_row", F.array_distinct(F.split("content", "\n")).alias("lines"), F.split("content", r"\n ?\n").alias("paragraphs"))
+    passages = split.select("_id", "_row", F.size("lines").alias("lines"), F.posexplode(F.array_distinct(F.concat("lines", "paragraphs"))).alias("passage", "line"))
+    words = passages.select("_id", "_row", "passage", (F.col("passage") < F.col("lines")).alias("is_line"), words_of(F.col("line")).alias("words"))
+    pairs = words.select("_id", "_row", "passage", "is_line", (F.size("words") - 1).alias("size"), F.posexplode(bigrams_of(F.col("words"))).alias("place", "bigram"))
     shared = pairs.join(F.broadcast(known), "bigram").where(F.col("size") >= F.col("smallest"))
-    hits = shared.groupBy(id_col, "passage", "is_line", "template", "license", "size", "own_size", "smallest", "largest").agg(
-        F.array_sort(F.collect_set(F.struct("place", "bigram", "own_times"))).alias("hits")).where(F.size("hits") >= F.col("smallest"))
-    whole = F.when(F.col("size") <= F.col("largest"), 2 * common_bigrams(F.col("hits")) / (F.col("size") + F.col("own_size"))).otherwise(0.0)
-    scored = hits.withColumn("whole", whole).withColumn("dice", F.greatest("whole", best_stretch(least))).where(F.col("dice") >= least)
-    own = F.count_distinct(F.when(F.col("is_line") | (F.col("whole") >= least), F.col("passage")))
-    return scored.groupBy(id_col, "license").agg(F.max("dice").alias("dice"), F.greatest(own, F.lit(1)).alias("passages"))
+
+    keys = ["_id", "_row", "passage", "is_line", "template", "license", "size", "own_size", "smallest", "largest"]
+    same = Window.partitionBy(*keys, "bigram").orderBy("place")
+    most = known.agg(F.max("own_times")).first()[0]
+    back = F.coalesce(*[F.when(F.col("own_times") == n, F.lag("place", n).over(same)) for n in range(1, most + 1)], F.lit(-1))
+    hits = shared.withColumn("nth", F.row_number().over(same)).withColumn("back", back)
+    # Both ways to match need as many shared bigrams as the smallest passage has.
+    hits = hits.withColumn("all", F.count("*").over(Window.partitionBy(*keys))).where(F.col("all") * 2 >= least * (F.col("smallest") + F.col("own_size")))
+    common = hits.groupBy(*keys).agg(F.count_if(F.col("nth") <= F.col("own_times")).alias("common"))
+    whole = F.when(F.col("size") <= F.col("largest"), 2 * F.col("common") / (F.col("size") + F.col("own_size"))).otherwise(0.0)
+    scored = common.join(best_stretch(hits, keys), keys).withColumn("whole", whole)
+    stretch = F.col("stretch") / F.col("own_size")
+    scored = scored.withColumn("dice", F.greatest("whole", F.when(stretch >= least, stretch).otherwise(0.0))).where(F.col("dice") >= least)
+    own = F.count_distinct(F.when(F.col("is_line") | (F.col("whole") >= least), F.struct("_row", "passage")))
+    return scored.groupBy(F.col("_id").alias(id_col), "license").agg(F.max("dice").alias("dice"), F.greatest(own, F.lit(1)).alias("passages"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

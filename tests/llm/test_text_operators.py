@@ -152,3 +152,39 @@ def test_a_filter_on_the_language_runs_the_network_once(documents):
     found = language_id.predict(documents((1, "some words")), language_id.train([b"some words"], ["en"], epochs=1)).where("score > 0")
     assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert [r.lang_pred for r in found.collect()] == ["en"]
+
+
+def plain_dice(words: list[str], notice: list[str]) -> float:
+    """The best coefficient of a whole passage, or of a stretch as long as the notice, by trying each."""
+    def pairs(w):
+        return list(zip(w, w[1:]))
+
+    def common(a, b):
+        return sum(min(a.count(x), b.count(x)) for x in set(b))
+
+    own, all_pairs = pairs(notice), pairs(words)
+    dice = [2 * common(all_pairs, own) / (len(all_pairs) + len(own))] if all_pairs else [0.0]
+    if len(all_pairs) >= len(own):
+        dice += [common(all_pairs[i:i + len(own)], own) / len(own) for i in range(len(all_pairs) - len(own) + 1)]
+    return max(dice)
+
+
+def test_licences_equal_a_trial_of_all_stretches(documents):
+    """Passages made up of a notice's words in disorder, with a notice that repeats a bigram."""
+    draw = random.Random(8)
+    notices = [("A", "you may copy and you may share this work"), ("B", "all rights reserved"), ("C", "to be or not to be or to be free of charge")]
+    texts = []
+    for _ in range(150):
+        words = draw.choice(notices)[1].split()
+        for _ in range(draw.randrange(3)):
+            words[draw.randrange(len(words))] = draw.choice(["you", "to", "be", "x"])
+        before, after = (draw.choices(["to", "be", "or", "all", "you", "may", "y"], k=draw.randrange(12)) for _ in range(2))
+        texts.append(" ".join(before + words + after))
+    found = {(r.doc_id, r.license): r.dice for r in license_scan.scan_licenses(documents(*enumerate(texts)), templates=notices).collect()}
+    want = {(i, name): plain_dice(t.split(), notice.split()) for i, t in enumerate(texts) for name, notice in notices}
+    assert found == pytest.approx({key: dice for key, dice in want.items() if dice >= 0.8})
+    assert license_scan.scan_licenses(documents((1, "All rights reserved.")).limit(0)).count() == 0
+
+
+def test_a_very_long_line_of_notices(documents):
+    assert [r.dice for r in license_scan.scan_licenses(documents((1, "all rights reserved " * 20_000))).collect()] == [1]
