@@ -134,14 +134,16 @@ def require_keys(spark: SparkSession, folder: str, rejects_dir: str | None = Non
     return checked
 
 
-def quarantine_submissions(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> DataFrame:
+def quarantine_submissions(spark: SparkSession, folder: str, rejects_dir: str | None = None, counts_dir: str | None = None) -> DataFrame:
     """Validate every usable document; quarantined ones are written to a reject output and
-    counted, the rest continue."""
+    counted by reason in another, the rest continue."""
     checked = H.quarantine_checks(_docs(spark, folder))
     rejects_dir = rejects_dir or new_output_dir(spark, "quarantine")
     (checked.where(F.col("quarantined"))
      .select("run_id", "submission_id", "fetched_at_utc", "reason", "payload")
      .write.mode("errorifexists").parquet(rejects_dir))
+    (spark.read.parquet(rejects_dir).groupBy("reason").agg(F.count("*").alias("documents"))
+     .write.mode("errorifexists").parquet(counts_dir or new_output_dir(spark, "quarantine_counts")))
     return checked.select("run_id", "submission_id", "quarantined", "reason")
 
 
@@ -269,17 +271,17 @@ def lost_submission_audit(spark: SparkSession, folder: str) -> DataFrame:
 def run_metrics(spark: SparkSession, folder: str, ledger_dir: str | None = None) -> DataFrame:
     """One ledger row per polling run: items fetched and kept, answers fetched, status.
 
-    A run fails when some requested form's paging ends in an HTTP error. The rows are
-    appended to the run ledger.
+    A run fails when some requested form's paging ends in an HTTP error. Answers are counted inside their documents. The rows
+    are appended to ``ledger_dir``, a ledger that may hold others, if it is given; only this call's rows are returned.
     """
     pages = _t(spark, folder, "list_pages")
     items = K.exact_form_filter(PG.unwrap_envelopes(pages, "intake"))
     counts = items.groupBy("run_id").agg(F.count(F.lit(1)).alias("submissions_fetched"),
                                          F.count_distinct("submission_id").alias("submissions_after_filter"))
     ids = items.select("run_id", "submission_id").where(F.col("submission_id").isNotNull()).distinct()
-    flat = FL.flatten_responses_sniffed(_docs(spark, folder))
-    answers = (flat.join(ids, ["run_id", "submission_id"], "left_semi")
-               .groupBy("run_id").agg(F.count(F.lit(1)).alias("responses_fetched")))
+    docs = _docs(spark, folder).withColumn("submission_id", J.int_or_digits(J.field("doc", "id")))
+    answers = (H.require_keys(docs).where("doc_kept").join(ids, ["run_id", "submission_id"], "left_semi")
+               .groupBy("run_id").agg(F.sum("responses_kept").alias("responses_fetched")))
     scans = PG.scan_submission_pages(pages)
     failed = (scans.where(F.col("ended_by") == "http_error")
               .groupBy("run_id").agg(F.min(F.struct("requested_form_id", "pages_read")).alias("f")))
@@ -293,6 +295,9 @@ def run_metrics(spark: SparkSession, folder: str, ledger_dir: str | None = None)
                    F.coalesce("responses_fetched", F.lit(0).cast("bigint")).alias("responses_fetched"),
                    F.when(F.col("f").isNotNull(), "FAILED").otherwise("SUCCESS").alias("status"),
                    F.when(F.col("f").isNotNull(), msg).alias("error_message")))
-    ledger_dir = ledger_dir or new_output_dir(spark, "run_ledger")
-    X.append_rows(out, ledger_dir)
-    return spark.read.parquet(ledger_dir)
+    own = new_output_dir(spark, "run_metrics")
+    out.write.parquet(own)
+    rows = spark.read.parquet(own)
+    if ledger_dir:
+        X.append_rows(rows, ledger_dir)
+    return rows

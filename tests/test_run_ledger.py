@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from fieldbook.plans import loads
+from fieldbook.plans import ingest, loads
 from fieldbook.sources.tables import read_table
 
 PROCESS = "intake_etl.py"
@@ -52,3 +52,20 @@ def test_overlap_widens_the_window(spark, sf0001, run_id, tmp_path):
         loads.intake_incremental_load(spark, sf0001, run_id, out_dir=str(tmp_path / str(days)), overlap=dt.timedelta(days)).first()
         for days in (-400, 400))
     assert narrow.submissions_fetched == 0 < wide.submissions_fetched
+
+
+def test_metrics_return_only_their_own_rows(spark, sf001, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    first, again = (ingest.run_metrics(spark, sf001, ledger) for _ in range(2))
+    assert first.count() == again.count() == again.select("run_id").distinct().count()
+    assert spark.read.parquet(ledger).count() == 2 * first.count()
+    answers = ingest.flatten_responses_sniffed(spark, sf001)
+    listed = ingest.exact_form_filter(spark, sf001).select("run_id", "submission_id")
+    want = {r.run_id: r["count"] for r in answers.join(listed, ["run_id", "submission_id"], "left_semi").groupBy("run_id").count().collect()}
+    assert {r.run_id: r.responses_fetched for r in again.collect() if r.responses_fetched} == want
+
+
+def test_set_aside_documents_are_counted(spark, sf001, tmp_path):
+    checked = ingest.quarantine_submissions(spark, sf001, str(tmp_path / "rejects"), str(tmp_path / "counts"))
+    counts = {r.reason: r.documents for r in spark.read.parquet(str(tmp_path / "counts")).collect()}
+    assert counts == {r.reason: r["count"] for r in checked.where("quarantined").groupBy("reason").count().collect()} and counts
