@@ -92,3 +92,23 @@ def insert_if_absent_control(control: DataFrame, registry: DataFrame) -> DataFra
     from fieldbook.operators.merge import insert_if_absent
     names = registry.select(F.col("etl_process_name").alias("process_name"))
     return insert_if_absent(control, names, "process_name")
+
+
+def unregistered_forms(items: DataFrame, registry: DataFrame, catalog: DataFrame, staged: DataFrame) -> DataFrame:
+    """Listed forms that no active registry row names, so that every loader drops their submissions.
+
+    ``items`` are listed items. Per form: its catalog name, the requested forms whose pages listed it, its submissions, those
+    that aren't staged, and its first and last creation time.
+    """
+    active = registry.where(F.coalesce("is_active", F.lit(False))).select("form_id").distinct()
+    listed = (with_created_utc(items.where("submission_id is not null and form_id is not null"))
+              .join(F.broadcast(active), "form_id", "left_anti"))
+    # One row per submission first: submissions listed again, or a form with most of them, cost no more than that.
+    each = listed.groupBy("form_id", "submission_id").agg(
+        F.collect_set("requested_form_id").alias("asked"), F.min("created_at_utc").alias("first"), F.max("created_at_utc").alias("last"))
+    known = staged.select("submission_id").distinct().withColumn("staged", F.lit(True))
+    forms = each.join(known, "submission_id", "left").groupBy("form_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("asked")))).alias("requested_form_ids"), F.count("*").alias("submissions"),
+        F.count_if(F.col("staged").isNull()).alias("submissions_not_staged"), F.min("first").alias("first_created_at"), F.max("last").alias("last_created_at"))
+    names = catalog.select(F.col("id").alias("form_id"), F.col("name").alias("form_name"))
+    return forms.join(names, "form_id", "left").select("form_id", "form_name", *forms.columns[1:])

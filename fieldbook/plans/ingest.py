@@ -110,6 +110,12 @@ def paging_early_stop(spark: SparkSession, folder: str) -> DataFrame:
     return PG.paging_early_stop(_t(spark, folder, "list_pages"))
 
 
+def unregistered_form_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Forms, such as new versions, that the service lists but no loader reads."""
+    return K.unregistered_forms(PG.unwrap_envelopes(_t(spark, folder, "list_pages"), "drum"), _t(spark, folder, "form_registry"),
+                                _t(spark, folder, "form_catalog"), _t(spark, folder, "stg_submission"))
+
+
 # --- documents ------------------------------------------------------------------------
 
 def scan_submission_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,6 +175,11 @@ def payload_shape_profile(spark: SparkSession, folder: str) -> DataFrame:
     return PR.payload_shape_profile(_docs(spark, folder))
 
 
+def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that each form's documents gained, lost or changed in type, per polling run."""
+    return PR.payload_schema_drift(H.project_submission_headers(_docs(spark, folder)))
+
+
 def export_json(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write every status-200 document that parses as JSON (repeats kept) as UTF-8 JSON Lines
     to a new folder, and return them read back."""
