@@ -37,6 +37,8 @@ ROW_BYTES = 96
 SLICE_BYTES = 4_000_000
 # Words merged side by side.
 BLOCK_WORDS = 4096
+# A Latin letter before punctuation other than an apostrophe: words always end there, whatever surrounds them.
+WORD_END = r"([a-zA-ZÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 # Up to here every character is known to all versions of Unicode in use.
 LONG_KNOWN = "\u0377"
 
@@ -59,10 +61,10 @@ def byte_letters() -> list[str]:
 class WordCodec:
     """Encodes texts to ids and back for one vocabulary file with word-end marks.
 
-    ``remembered`` bounds the white-space separated chunks whose ids are kept between batches.
+    ``remembered`` bounds the words whose ids are kept between batches.
     """
 
-    def __init__(self, path: str, remembered: int = 150_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
@@ -219,16 +221,13 @@ class WordCodec:
             for special in self.special:
                 texts = pc.replace_substring(texts, special, f" {special} ")
         else:
-            texts = pc.ascii_lower(texts)
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), WORD_END, r"\1 \2")
         split = pc.ascii_split_whitespace(texts)
         chunks = split.flatten().dictionary_encode()
-        known = self._learn(chunks.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, known), np.int32, len(known)) // 4
-        which = chunks.indices.to_numpy()
-        counts = sizes[which]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        shift = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
-        ids = np.frombuffer(b"".join(known), "<u4")[np.repeat(shift, counts) + np.arange(ends[-1])]
+        known = pa.array(self._learn(chunks.dictionary.to_pylist()), pa.large_binary()).take(chunks.indices)
+        _, ends, ids = known.buffers()
+        ends = np.frombuffer(ends, np.int64, len(known) + 1) // 4 if len(known) else np.zeros(1, np.int64)
+        ids = np.frombuffer(ids, "<u4", ends[-1]) if ends[-1] else np.zeros(0, "<u4")
         return ids, np.diff(ends[split.offsets.to_numpy() - split.offsets[0].as_py()])
 
     def decode(self, ids: Iterable[int]) -> str:

@@ -10,8 +10,10 @@ to the next. Document frequencies and the mean length come from the whole corpus
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,13 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # Tokens that one shard of the index holds.
 SHARD_TOKENS = 4_000_000
+# Shards that one task packs at most, where the session's number of shuffle partitions would make it more.
+TASK_SHARDS = 32
 # Documents from which topics are learnt.
 TOPIC_SAMPLE = 8192
-# A seed is searched by its most telling terms.
+# Documents for each task, and in all, whose topics tell where tasks begin.
+BOUND_SAMPLE, MOST_SAMPLED = 100, 1_000_000
+# A seed is searched by its most telling terms, unless the caller asks for another number.
 QUERY_TERMS = 24
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
@@ -40,7 +46,12 @@ class CorpusTerms:
     """What BM25 needs to know of the whole corpus; ``rarity`` has one entry for each token id."""
 
     rarity: np.ndarray
-    mean_tokens: float
+    documents: int
+    tokens: int
+
+    @property
+    def mean_tokens(self) -> float:
+        return self.tokens / max(1, self.documents)
 
 
 def corpus_terms(encoded: DataFrame, vocabulary_size: int) -> CorpusTerms:
@@ -62,33 +73,58 @@ def corpus_terms(encoded: DataFrame, vocabulary_size: int) -> CorpusTerms:
     documents, tokens = totals.pop(-2, 0), totals.pop(-1, 0)
     found = np.zeros(vocabulary_size)
     found[list(totals)] = list(totals.values())
-    return CorpusTerms(np.log1p((documents - found + 0.5) / (found + 0.5)), tokens / max(1, documents))
+    return CorpusTerms(np.log1p((documents - found + 0.5) / (found + 0.5)), documents, tokens)
+
+
+def partition_bounds(sample: list[tuple[int, int, int]], partitions: int) -> list[tuple[int, int]]:
+    """The places (topic, hash) that part a sample of (topic, hash, tokens) into equal shares of its tokens."""
+    sample = sorted(sample)
+    ends = np.cumsum([tokens for _, _, tokens in sample]) if sample else np.zeros(1)
+    cuts = np.searchsorted(ends, ends[-1] * np.arange(1, partitions) / partitions)
+    return [sample[i][:2] for i in sorted(set(cuts.tolist()))] if sample else []
 
 
 def sorted_by_topic(encoded: DataFrame, id_col: str, corpus: CorpusTerms) -> DataFrame:
     """Deal all documents out anew, so that those with similar terms follow each other in one task.
 
     The order is by topic, then by the most telling term, then by a hash of the id: topics of any size spread
-    over as many tasks as they need.
+    over as many tasks as they need. A sample tells where tasks begin, so each document's topic is found once.
     """
-    context = encoded.sparkSession.sparkContext
-    rarity = context.broadcast(corpus.rarity)
+    spark = encoded.sparkSession
+    rarity = spark.sparkContext.broadcast(corpus.rarity)
 
     @F.arrow_udf("binary")
     def vector(documents: pa.Array) -> pa.Array:
         return pa.array([term_vector(np.frombuffer(d.as_py(), np.uint16), rarity.value)[0].tobytes() for d in documents], pa.binary())
 
     sample = hashed_sample(encoded, id_col, TOPIC_SAMPLE).select(vector("ids").alias("vector")).collect()
-    tree = context.broadcast(grow_tree(np.array([np.frombuffer(r.vector, np.int64) for r in sample]).reshape(-1, DIMENSIONS)))
+    tree = spark.sparkContext.broadcast(grow_tree(np.array([np.frombuffer(r.vector, np.int64) for r in sample]).reshape(-1, DIMENSIONS)))
 
-    @F.arrow_udf("long")
-    def topic(documents: pa.Array) -> pa.Array:
+    def topics_of(documents: pa.Array) -> list[int]:
         found = [term_vector(np.frombuffer(d.as_py(), np.uint16), rarity.value) for d in documents]
         topics = tree.value.topics(np.array([v for v, _ in found]).reshape(-1, DIMENSIONS))
-        return pa.array([t << 16 | term for t, (_, term) in zip(topics.tolist(), found)], pa.int64())
+        return [t << 16 | term for t, (_, term) in zip(topics.tolist(), found)]
+
+    @F.arrow_udf("long")
+    def topic(documents: pa.Array) -> pa.Array:
+        return pa.array(topics_of(documents), pa.int64())
+
+    shards = corpus.tokens / SHARD_TOKENS
+    partitions = max(1, ceil(min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), shards / TASK_SHARDS))))
+    placed = encoded.withColumn("_place", F.xxhash64(id_col, "ids"))
+    share = min(1.0, min(BOUND_SAMPLE * partitions, MOST_SAMPLED) / max(1, corpus.documents))
+    chosen = placed.where(F.pmod("_place", F.lit(1 << 40)) < int(share * (1 << 40))) if partitions > 1 else placed.limit(0)
+    rows = chosen.select(topic("ids").alias("topic"), "_place", F.octet_length("ids").alias("size")).collect()
+    bounds = spark.sparkContext.broadcast(partition_bounds([tuple(r) for r in rows], partitions))
+
+    @F.arrow_udf("struct<topic: long, partition: int>")
+    def home(documents: pa.Array, places: pa.Array) -> pa.Array:
+        topics = topics_of(documents)
+        homes = [bisect_right(bounds.value, key) for key in zip(topics, places.to_pylist())]
+        return pa.StructArray.from_arrays([pa.array(topics, pa.int64()), pa.array(homes, pa.int32())], ["topic", "partition"])
 
-    keyed = encoded.withColumn("_topic", topic("ids")).withColumn("_place", F.xxhash64(id_col, "ids"))
-    return keyed.repartitionByRange("_topic", "_place").sortWithinPartitions("_topic", "_place").drop("_topic", "_place")
+    keyed = placed.withColumn("_home", home("ids", "_place"))
+    return keyed.repartitionById(partitions, F.col("_home.partition")).sortWithinPartitions("_home.topic", "_place").drop("_home", "_place")
 
 
 class Shard:
@@ -107,17 +143,18 @@ class Shard:
         self.ends = np.cumsum(np.bincount(terms, minlength=len(corpus.rarity)))
         self.documents = [(terms[e - n:e], weights[e - n:e]) for e, n in zip(np.cumsum(sizes).tolist(), sizes.tolist())]
 
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the seed's most telling terms."""
+    def scores(self, seed: int, query_terms: int | None = QUERY_TERMS) -> np.ndarray:
+        """Every document's BM25 score for the seed's most telling terms, or for all with None."""
         terms, weights = self.documents[seed]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-weights, QUERY_TERMS)[:QUERY_TERMS]]
+        if query_terms and len(terms) > query_terms:
+            terms = terms[np.argpartition(-weights, query_terms)[:query_terms]]
         lists = [slice(self.ends[t - 1] if t else 0, self.ends[t]) for t in terms.tolist()]
         return np.bincount(np.concatenate([self.holders[x] for x in lists]),
                            np.concatenate([self.weights[x] for x in lists]), len(self.documents))
 
 
-def retrieval_order(documents: list[np.ndarray], corpus: CorpusTerms, filled: int, window: int) -> list[int]:
+def retrieval_order(documents: list[np.ndarray], corpus: CorpusTerms, filled: int, window: int,
+                    query_terms: int | None = QUERY_TERMS) -> list[int]:
     """The order in which documents fill windows one after another, the first of which holds ``filled`` tokens."""
     shard, order, next_unused = Shard(documents, corpus), [], 0
     unused = np.ones(len(documents), bool)
@@ -136,7 +173,7 @@ def retrieval_order(documents: list[np.ndarray], corpus: CorpusTerms, filled: in
             filled %= window
             opened, scores = filled > 0, None
         if opened:
-            scores = shard.scores(best) * unused
+            scores = shard.scores(best, query_terms) * unused
         elif scores is not None:
             scores[best] = 0
     return order
@@ -147,7 +184,7 @@ def power_of_two_parts(tokens: int) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text", vocabulary: str | None = None,
-                   window: int = SEQUENCE_TOKENS) -> DataFrame:
+                   window: int = SEQUENCE_TOKENS, query_terms: int | None = QUERY_TERMS) -> DataFrame:
     """Cut and order all documents into sequences of ``window`` tokens; one row for each piece of a document.
 
     Columns: the document's id, ``start`` (tokens of the document before the piece), ``length``, ``ids`` (as
@@ -179,7 +216,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
         def placed(names: list, documents: list[np.ndarray]) -> Iterator[tuple]:
             """The pieces of all finished windows; those of the unfinished one wait."""
-            for i in retrieval_order(documents, corpus, state["filled"], window):
+            for i in retrieval_order(documents, corpus, state["filled"], window, query_terms):
                 ids, start = documents[i].astype("<u4"), 0
                 while start < len(ids):
                     part = ids[start:start + window - state["filled"]]

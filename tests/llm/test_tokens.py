@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from fieldbook.llm.bpe import decode_documents, default_vocabulary, encode_documents
-from fieldbook.llm.packing import pack_documents
+from fieldbook.llm.bpe import codec, decode_documents, default_vocabulary, encode_documents
+from fieldbook.llm.packing import pack_documents, partition_bounds
 from fieldbook.llm.token_totals import commit_batch, count_tokens, read_totals, signed_changes
 
 TEXTS = ["Hello, it's  a test.", "", None, "ΑΣ ΣΑΣ", "x<|endoftext|>y <|ENDOFTEXT|>", "a\x1cb\xa0c", "ab" * 700, "z" * 97, "漢字 かな 😀 1234 ½",
@@ -27,6 +30,21 @@ def test_ids_and_decoded_text_are_the_library_s(documents, library):
         assert row.ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_end_where_the_library_ends_them(library):
+    letters = list("abzESTdlmrv'''.,;:!?-_*/()[]{}~`^|$%& \t\n019éÉßüÿÀ×÷İıΣσς ’—中\u0338\u093c\u0301\u0958")
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 30))) for _ in range(5000)]
+    ids, ends = codec(default_vocabulary()).encode(pa.array(texts))
+    for text, found in zip(texts, np.split(ids, ends[:-1])):
+        assert found.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_tasks_begin_at_equal_shares_of_tokens():
+    sample = [(topic, place, 10) for topic in (2, 1) for place in range(50)]
+    assert partition_bounds(sample, 4) == [(1, 24), (1, 49), (2, 24)]
+    assert partition_bounds([], 4) == partition_bounds(sample, 1) == []
+
+
 def test_every_token_is_packed_once(documents, library):
     texts = [*TEXTS, *(f"word{i % 7} common text {i} " * (i % 90) for i in range(200))]
     pieces = sorted(pack_documents(documents(*enumerate(texts))).collect(), key=lambda r: (r.doc_id, r.start))
