@@ -20,13 +20,17 @@ from fieldbook.sources.tables import read_table
 
 # Elements without text of their own, and elements whose text is not part of what a page says.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-LEFT_OUT = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "iframe", "object", "figcaption", "menu"}
+LEFT_OUT = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "iframe", "object", "menu"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
           "samp", "small", "span", "strike", "strong", "sub", "sup", "td", "th", "time", "tt", "u", "var"}
 # Words in classes and ids of what surrounds an article.
 SURROUNDINGS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
                 "cookies", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
                 "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Whole names of what holds readers' comments.
+READER_COMMENTS = re.compile(r"(?:[a-z]+[-_])?comments?(?:[-_]?(?:\d+|area|body|content|form|item|list|section|thread|wrap|wrapper))?")
+# Elements that are text themselves: their ids are often made from that text.
+TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 # A quote opens a value only after an equals sign; without its end it is an ordinary character. An unclosed last tag runs to the end.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
@@ -49,6 +53,7 @@ class Page:
         self.blocks: list[tuple[int, str, int]] = []
         self.text, self.linked, self.in_link = [], 0, False
         self.doubtful: set[int] = set()
+        self.doubtful_if_linked: set[int] = set()
         stack, left_out, done = [0], 0, 0
         for token in TOKEN.finditer(html):
             self._add(html[done:token.start()], left_out)
@@ -75,8 +80,8 @@ class Page:
             self._open(tag, token[4], stack)
             if not left_out and self._is_left_out(tag, stack):
                 left_out = len(stack) - 1
-            elif self._named_like_surroundings(tag, token[4], stack):
-                self.doubtful.add(stack[-1])
+            elif token[4]:
+                self._doubt_by_name(tag, token[4], stack)
         self._add(html[done:], left_out)
         self._end_block(stack[-1])
         self._drop_surroundings()
@@ -95,17 +100,35 @@ class Page:
     def _is_left_out(self, tag: str, stack: list[int]) -> bool:
         return tag in LEFT_OUT or tag == "header" and not self._in_article(stack)
 
-    def _named_like_surroundings(self, tag: str, attributes: str, stack: list[int]) -> bool:
+    def _doubt_by_name(self, tag: str, attributes: str, stack: list[int]) -> None:
+        """Note an element that is named like surroundings.
+
+        In an article, a name that only holds such a word ("market-share") counts if the element is mostly links.
+        """
         if tag == "header":
-            return False
-        words = {w.lower() for m in NAMES.finditer(attributes) for w in WORD.findall("".join(filter(None, m.groups())))}
-        return bool(words & SURROUNDINGS) or "header" in words and not self._in_article(stack)
+            return
+        in_article = self._in_article(stack)
+        for attribute in NAMES.finditer(attributes):
+            is_id = attribute[0][:2].lower() == "id"
+            if is_id and tag in TEXT_TAGS:
+                continue
+            for name in "".join(filter(None, attribute.groups())).split():
+                words = {w.lower() for w in WORD.findall(name)}
+                if name.lower() in SURROUNDINGS or READER_COMMENTS.fullmatch(name.lower()):
+                    self.doubtful.add(stack[-1])
+                elif tag in TEXT_TAGS or is_id and tag == "section":
+                    continue
+                elif words & SURROUNDINGS:
+                    (self.doubtful_if_linked if in_article else self.doubtful).add(stack[-1])
+                elif "header" in words and not in_article:
+                    self.doubtful.add(stack[-1])
 
     def _drop_surroundings(self) -> None:
         """Drop blocks in elements named like surroundings, unless these hold the page's article or nearly all its text."""
-        if not self.doubtful:
+        if not self.doubtful and not self.doubtful_if_linked:
             return
-        scores = self.scores()
+        scores, lengths = self.scores(), self._sums([(e, len(text)) for e, text, _ in self.blocks])
+        self.doubtful |= {e for e in self.doubtful_if_linked if 4 * scores[e] < lengths[e]}
         articles = [e for e, tag in enumerate(self.tags) if tag in ("article", "main") and scores[e]]
         plain = [e for e in articles if e not in self.doubtful] or articles
         holders, element = set(), max(plain, key=scores.__getitem__, default=0)
@@ -132,12 +155,16 @@ class Page:
 
     def scores(self) -> list[int]:
         """The running text in each container: characters, less those in links."""
-        scores = [0] * len(self.tags)
-        for element, _, score in self.blocks:
-            scores[element] += score
-        for element in range(len(scores) - 1, 0, -1):
-            scores[self.parents[element]] += scores[element]
-        return scores
+        return self._sums([(element, score) for element, _, score in self.blocks])
+
+    def _sums(self, values: list[tuple[int, int]]) -> list[int]:
+        """What the values of blocks add up to in each element with all it holds."""
+        sums = [0] * len(self.tags)
+        for element, value in values:
+            sums[element] += value
+        for element in range(len(sums) - 1, 0, -1):
+            sums[self.parents[element]] += sums[element]
+        return sums
 
     def best(self) -> int:
         """The article, or the container with most of the text and with the headings and text beside it."""

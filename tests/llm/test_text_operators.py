@@ -101,6 +101,21 @@ def blocks(html):
     return [b[:12] for b in html_text.main_text(html, [html_text.best_path(html)]).split("\n\n")]
 
 
+@pytest.mark.parametrize("part", [
+    '<section id="market-share"><p>Kept text.</p></section>', '<p class="related-work">Kept text.</p>', '<h2 id="notice">Kept text.</h2>',
+    '<p id="social-history">Kept text.</p>', "<figure><figcaption>Kept text.</figcaption></figure>"])
+def test_names_made_from_an_article_s_text_don_t_drop_it(part):
+    assert "Kept text." in blocks(f"<body><article>{STORY}{part}</article></body>")
+
+
+@pytest.mark.parametrize("part", [
+    '<ol class="commentlist"><li>Lost text.</li></ol>', '<div id="comment-12"><p>Lost text.</p></div>', '<div class="ad">Lost text.</div>',
+    '<div class="related-posts"><a href="x">Lost text.</a></div>'])
+def test_comments_adverts_and_lists_of_links_in_an_article_go(part):
+    found = blocks(f"<body><article>{STORY}{part}</article></body>")
+    assert found and "Lost text." not in found
+
+
 @pytest.mark.parametrize("wrapper", ["content-sidebar-wrap", "page has-sidebar"])
 def test_wrappers_named_like_surroundings_are_read(wrapper):
     aside = "<div class=sidebar><p>Other things to read.</p></div>"
