@@ -34,3 +34,9 @@ def test_declared_answers(spark, tmp_path):
     found = ingest.flatten_responses_declared(spark, _folder(spark, tmp_path))
     assert {r.response_id: r.value_text for r in found.collect()} == TEXTS
     assert _steps(found, "schemaOfVariant") <= 5
+
+
+def test_upserted_answers(spark, tmp_path):
+    found = ingest.upsert_responses(spark, _folder(spark, tmp_path))
+    assert {r.response_id: r.value_text for r in found.collect()} == TEXTS
+    assert _steps(found, "variant_get") <= 45
