@@ -40,3 +40,9 @@ def test_upserted_answers(spark, tmp_path):
     found = ingest.upsert_responses(spark, _folder(spark, tmp_path))
     assert {r.response_id: r.value_text for r in found.collect()} == TEXTS
     assert _steps(found, "variant_get") <= 45
+
+
+def test_latest_answers(spark, tmp_path):
+    found = ingest.dedupe_latest_response(spark, _folder(spark, tmp_path))
+    assert {r.response_id: r.value_text for r in found.collect()} == TEXTS
+    assert _steps(found, "variant_get") <= 30
