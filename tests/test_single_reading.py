@@ -46,3 +46,9 @@ def test_latest_answers(spark, tmp_path):
     found = ingest.dedupe_latest_response(spark, _folder(spark, tmp_path))
     assert {r.response_id: r.value_text for r in found.collect()} == TEXTS
     assert _steps(found, "variant_get") <= 30
+
+
+def test_documents_are_checked_once(spark, tmp_path):
+    found = ingest.quarantine_submissions(spark, _folder(spark, tmp_path))
+    assert {r.submission_id: r.reason for r in found.collect() if r.quarantined} == {99: "non-object response"}
+    assert _steps(found, "parseJson") == 0
