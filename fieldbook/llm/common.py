@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 
 from fieldbook.session import new_output_dir
 
+# Arrow rows that a Python worker holds at once. Spark's own limit is 64 MB, of which the executor and each worker keep several copies.
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows; Python workers get them in batches of a few megabytes, however long their texts are.
+
+    The limit is a setting of the session, as Spark reads it when the rows are made.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return rows
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Left join of rows with one row of facts for each key, safe for a key that many rows share.

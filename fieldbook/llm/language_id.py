@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm.common import hashed_sample
+from fieldbook.llm.common import hashed_sample, in_small_batches
 from fieldbook.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -144,7 +144,7 @@ def predict(docs: DataFrame, net: ByteConvNet, text: str = "text") -> DataFrame:
 
     known: Column = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     # Called non-deterministic, as Spark would otherwise run the network once more for a filter on its result.
-    found = docs.withColumn("_found", scores.asNondeterministic()(text)).withColumn("_known", known)
+    found = in_small_batches(docs).withColumn("_found", scores.asNondeterministic()(text)).withColumn("_known", known)
     return (
         found.withColumn("lang_pred", F.when(F.col("_known"), F.col("_found.lang_pred")).otherwise(UNDETERMINED))
         .withColumn("score", F.when(F.col("_known"), F.col("_found.score")).otherwise(0.0))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.llm.bpe import codec, default_vocabulary
-from fieldbook.llm.common import hashed_sample, written
+from fieldbook.llm.common import hashed_sample, in_small_batches, written
 from fieldbook.llm.topics import DIMENSIONS, grow_tree, term_vector
 from fieldbook.sources.tables import read_table
 
@@ -204,7 +204,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         mark = np.array([END_OF_DOCUMENT], np.uint16).tobytes()
         return pa.array([ids[a:b].tobytes() + mark for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())], pa.binary())
 
-    encoded = written(docs.select(F.col(id_col), encode(text).alias("ids")), "token-ids")
+    encoded = written(in_small_batches(docs).select(F.col(id_col), encode(text).alias("ids")), "token-ids")
     corpus = corpus_terms(encoded, size)
     id_type = encoded.schema[id_col].dataType.simpleString()
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbook.llm.common import in_small_batches
 from fieldbook.sources.tables import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -123,7 +124,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "spans")
         found = [[dict(zip(("kind", "start", "end"), s)) for s in personal_spans(t.as_py() or "")] for t in texts]
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
 
-    return docs.withColumn(into, spans(text))
+    return in_small_batches(docs).withColumn(into, spans(text))
 
 
 def masked(text: str) -> str:
@@ -143,7 +144,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     def mask(texts: pa.Array) -> pa.Array:
         return pa.array([t.as_py() and masked(t.as_py()) for t in texts], pa.string())
 
-    return docs.withColumn(text, mask(text))
+    return in_small_batches(docs).withColumn(text, mask(text))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm.common import join_groups, written
+from fieldbook.llm.common import in_small_batches, join_groups, written
 from fieldbook.llm.components import connected_components
 from fieldbook.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def add_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = S
     def prints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t.as_py() or b"", shingle_words) for t in texts.cast(pa.binary())], pa.int64())
 
-    return docs.withColumn("fingerprint", prints(text))
+    return in_small_batches(docs).withColumn("fingerprint", prints(text))
 
 
 def _masks(places: tuple[int, ...], max_bits: int) -> np.ndarray:

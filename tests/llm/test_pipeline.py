@@ -5,6 +5,9 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -26,3 +29,16 @@ def test_stages_follow_each_other(documents, tmp_path):
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
         assert piece.ids_crc32 == zlib.crc32(piece.ids)
     assert ids == {r.doc_id: [*library.encode(r.text, add_special_tokens=False).ids, 1] for r in kept.collect()}
+
+
+@pytest.mark.parametrize("stage", [s for name, s in corpus_pipeline.STAGES if name != "exact_dedup"])
+def test_workers_get_long_texts_in_small_batches(documents, tmp_path, stage):
+    spark = documents((1, "a")).sparkSession
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    stage(spark, documents((1, "some words"), (2, "and others")), str(tmp_path))
+
+    def sizes(batches):
+        yield from (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches)
+
+    texts = spark.range(0, 20, 1, 1).select(F.repeat(F.lit("word "), 200_000).alias("text"))
+    assert texts.mapInArrow(sizes, "size long").agg(F.max("size")).head()[0] < 8 << 20
