@@ -93,3 +93,11 @@ def test_a_second_run_changes_only_actions(spark, sf001, tmp_path, job, table, a
     assert rows_of(first.drop("action")) == rows_of(again.drop("action"))
     assert again.where("action = 'INSERT'").count() == 0
     assert again.where("action = 'UPDATE'").count() == counts.inserted + counts.updated
+
+
+def test_an_answer_with_the_number_zero_as_id_is_none(spark):
+    """Also where all numbers of a document are whole; the text ``"0"`` is an id."""
+    answers = [{"id": zero, "label": "Price per kg (USD)", "value": "0.085"} for zero in (0, "0")]
+    rows = [(json.dumps({"id": 1, "form_id": FORM, "responses": [a]}),) for a in answers]
+    found = spark.createDataFrame(rows, "payload string").select(F.from_json(J.quote_numbers("payload"), "responses array<struct<id: string>>").responses[0].id)
+    assert [r[0] for r in found.collect()] == [f"{J.NUMBER_MARK}0{J.NUMBER_MARK}", "0"]
